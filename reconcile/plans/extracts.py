@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reconcile.columns import KEY, NULL_TOKEN, POLICY_COLUMNS
 from reconcile.operators import compare, prepare
+from reconcile.plans import sqltext
 from reconcile.sources.tables import read_table
 
 LEFT_TABLE = "policy_extract_left"
@@ -24,6 +25,33 @@ COMBINE_COLUMNS = ("plcy_nb", "bi_limit")
 OUTPUT_PARTITIONS = 1000
 
 
+_TEXT_COLUMNS = ["rowkey"] + POLICY_COLUMNS + ["src_system", "last_modified", "remarks"]
+_RIGHT_ORDER = ["rowkey", "src_system", "last_modified"] + POLICY_COLUMNS[::-1] + ["remarks"]
+
+# DuckDB statements of what the jobs below return, over views named after the tables.
+POLICY_EXTRACT_DIFF_SQL = sqltext.diff_query(POLICY_COLUMNS)
+TABLE_DIFF_SQL = sqltext.diff_query(POLICY_COLUMNS + ["src_system", "last_modified", "remarks"])
+NULL_FILL_SQL = "SELECT " + ", ".join(f"coalesce({c}, 'NULL') AS {c}" for c in _TEXT_COLUMNS) + " FROM policy_extract_left"
+PERSIST_INPUT_SQL = "SELECT " + ", ".join(f"coalesce({c}, 'NULL') AS {c}" for c in _RIGHT_ORDER) + " FROM policy_extract_right"
+SELECT_COLUMNS_SQL = "SELECT rowkey, " + ", ".join(POLICY_COLUMNS) + " FROM policy_extract_right"
+SUFFIX_COLUMNS_SQL = "SELECT rowkey, " + ", ".join(f"{c} AS {c}_x" for c in POLICY_COLUMNS) + " FROM policy_extract_left"
+ALIGN_ON_KEY_SQL = sqltext.aligned_query(POLICY_COLUMNS)
+MATCHED_ROWS_SQL = f"SELECT * FROM ({ALIGN_ON_KEY_SQL}) WHERE bi_limit_x = bi_limit_y"
+MISMATCHED_ROWS_SQL = f"SELECT * FROM ({ALIGN_ON_KEY_SQL}) WHERE bi_limit_x <> bi_limit_y"
+UNION_REPORTS_SQL = f"SELECT *, CAST(pd_limit_x = pd_limit_y AS INTEGER) AS pd_limit_matched FROM ({ALIGN_ON_KEY_SQL})"
+COLUMN_REPORT_SQL = (
+    "SELECT rowkey, all_cov_term_prem_x, all_cov_term_prem_y, "
+    f"CAST(all_cov_term_prem_x = all_cov_term_prem_y AS INTEGER) AS all_cov_term_prem_matched FROM ({ALIGN_ON_KEY_SQL})"
+)
+COMBINE_REPORTS_SQL = (
+    f"WITH a AS ({ALIGN_ON_KEY_SQL}), "
+    "p AS (SELECT rowkey, plcy_nb_x, plcy_nb_y, CAST(plcy_nb_x = plcy_nb_y AS INTEGER) AS plcy_nb_matched FROM a), "
+    "b AS (SELECT rowkey, bi_limit_x, bi_limit_y, CAST(bi_limit_x = bi_limit_y AS INTEGER) AS bi_limit_matched FROM a) "
+    "SELECT p.rowkey, plcy_nb_x, plcy_nb_y, plcy_nb_matched, bi_limit_x, bi_limit_y, bi_limit_matched "
+    "FROM p JOIN b ON p.rowkey = b.rowkey"
+)
+
+
 def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, LEFT_TABLE), read_table(spark, data_dir, RIGHT_TABLE)
 
