@@ -13,6 +13,7 @@ from reconcile.columns import NULL_TOKEN
 
 # White space as the comparison rules see it: ASCII white space plus the no-break space.
 _WS = "[\\s\\u00A0]"
+WHITE_SPACE_CHARS = " \t\n\u000b\f\r\u00a0"
 
 # A plain decimal numeral: optional sign, digits, at most one point, nothing else.
 PLAIN_DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -29,7 +30,7 @@ def fill(c: Column | str, token: str = NULL_TOKEN) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, no-break space included."""
-    return F.regexp_replace(_col(c), f"^{_WS}+|{_WS}+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -48,24 +49,30 @@ def is_plain_decimal(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
 
 
-def canonical_decimal(c: Column | str) -> Column:
-    """Exact canonical text of a plain decimal numeral, so that 010, 10 and 10.0 agree.
-
-    Leading zeros of the integer part and trailing zeros of the fraction are dropped and
-    a negative zero becomes 0. Works on numerals of any length, unlike a cast. Null when
-    the input is not a plain decimal numeral.
-    """
-    c = _col(c)
-    body = F.regexp_replace(c, "^[+-]", "")
-    int_part = F.regexp_replace(F.regexp_extract(body, "^([0-9]*)", 1), "^0+", "")
-    frac_part = F.regexp_replace(F.regexp_extract(body, "[.]([0-9]*)$", 1), "0+$", "")
+def _canonical_text(c: Column) -> Column:
+    """Canonical text of a plain decimal numeral of any length, by string operations."""
+    body = F.ltrim(F.ltrim(c, F.lit("+")), F.lit("-"))
+    int_part = F.ltrim(F.substring_index(body, ".", 1), F.lit("0"))
+    frac_part = F.when(body.contains("."), F.rtrim(F.substring_index(body, ".", -1), F.lit("0"))).otherwise(F.lit(""))
     is_zero = (int_part == "") & (frac_part == "")
     sign = F.when(c.startswith("-") & ~is_zero, F.lit("-")).otherwise(F.lit(""))
     digits = F.concat(
         F.when(int_part == "", F.lit("0")).otherwise(int_part),
         F.when(frac_part == "", F.lit("")).otherwise(F.concat(F.lit("."), frac_part)),
     )
-    return F.when(is_plain_decimal(c), F.concat(sign, digits))
+    return F.concat(sign, digits)
+
+
+def canonical_decimal(c: Column | str) -> Column:
+    """Exact canonical text of a plain decimal numeral, so that 010, 10 and 10.0 agree.
+
+    Leading zeros of the integer part and trailing zeros of the fraction are dropped and
+    a negative zero becomes 0. String operations keep it exact for numerals of any
+    length, unlike a cast to a fixed decimal type. Null when the input is not a plain
+    decimal numeral.
+    """
+    c = _col(c)
+    return F.when(is_plain_decimal(c), _canonical_text(c))
 
 
 def timestamp_sort_key(c: Column | str) -> Column:

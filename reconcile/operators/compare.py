@@ -18,7 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql.types import MapType, StringType
 
 from reconcile.columns import NULL_TOKEN
-from reconcile.operators.prepare import as_list, qcol, resolve_name
+from reconcile.operators.prepare import as_list, qcol, resolve_name, sql_name, sql_text
 
 SUFFIXES = ("_x", "_y")
 MATCHED = "_matched"
@@ -51,22 +51,29 @@ def _side(
     side_name: str,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Project one side to (carried columns, normalised key columns, suffixed value columns)."""
-    exprs = [qcol(resolve_name(df, c)).alias(c) for c in carry]
+    """Project one side to (carried columns, normalised key columns, suffixed value columns).
+
+    The projection is written as SQL expressions, one per output column, which keeps the
+    number of calls into the JVM per column at one however wide the tables are.
+    """
+    exprs = [F.expr(f"{sql_name(resolve_name(df, c))} AS {sql_name(c)}") for c in carry]
+    token = sql_text(null_token) if null_token is not None else None
     for i, k in enumerate(keys):
-        c = qcol(resolve_name(df, k))
-        if null_token is not None:
-            c = c.cast(StringType())
-        if key_normalizer is not None:
+        name = sql_name(resolve_name(df, k))
+        if key_normalizer is None:
+            e = f"CAST({name} AS STRING)" if token else name
+            e = f"coalesce({e}, {token})" if token else e
+            exprs.append(F.expr(f"{e} AS {key_prefix}{i}"))
+        else:
+            c = F.expr(f"CAST({name} AS STRING)") if token else F.expr(name)
             c = key_normalizer(c)
-        if null_token is not None:
-            c = F.coalesce(c, F.lit(null_token))
-        exprs.append(c.alias(f"{key_prefix}{i}"))
-    for name in columns:
-        c = qcol(resolve_name(df, name))
-        if null_token is not None:
-            c = F.coalesce(c.cast(StringType()), F.lit(null_token))
-        exprs.append(c.alias(name + suffix))
+            if token:
+                c = F.coalesce(c, F.lit(null_token))
+            exprs.append(c.alias(f"{key_prefix}{i}"))
+    for c in columns:
+        name = sql_name(resolve_name(df, c))
+        e = f"coalesce(CAST({name} AS STRING), {token})" if token else name
+        exprs.append(F.expr(f"{e} AS {sql_name(c + suffix)}"))
     out = df.select(*exprs)
     if on_duplicate == "error":
         key_cols = [f"{key_prefix}{i}" for i in range(len(keys))]
@@ -95,6 +102,7 @@ def align(
     on_duplicate: str = "pairs",
     key_normalizer: Callable[[Column], Column] | None = None,
     carry_left: Sequence[str] = (),
+    strategy: str | None = None,
 ) -> DataFrame:
     """Inner equi-join of two tables on `key`, one key column in the result.
 
@@ -108,6 +116,8 @@ def align(
     `key_normalizer` rewrites each key column before filling, for instance to trim it.
     `on_duplicate="error"` makes the action fail on the first repeated key.
     `carry_left` names left columns passed through unchanged, first in the result.
+    `strategy` is an optional join hint such as "merge" (sort-merge) or "broadcast";
+    without it Spark and adaptive execution choose from the sizes they measure.
     """
     keys = as_list(key)
     if columns is None:
@@ -127,6 +137,8 @@ def align(
         (F.col(f"__lk{i}") == F.col(f"__rk{i}")) if null_token is not None else F.col(f"__lk{i}").eqNullSafe(F.col(f"__rk{i}"))
         for i in range(len(keys))
     ]
+    if strategy:
+        lp = lp.hint(strategy)
     joined = lp.join(rp, reduce(lambda a, b: a & b, cond), "inner")
     return joined.select(
         *[qcol(c) for c in carry_left],
@@ -160,16 +172,20 @@ def report_columns(
     suffixes: tuple[str, str] = SUFFIXES,
 ) -> list[Column]:
     """Per compared column, the report cells: a struct (x, y, matched) or three flat columns."""
+    if layout not in ("struct", "flat"):
+        raise ValueError("layout must be 'struct' or 'flat'")
     out = []
     for c in columns:
-        x, y = qcol(c + suffixes[0]), qcol(c + suffixes[1])
-        flag = equal_flag(x, y, pairs.schema[c + suffixes[0]].dataType)
+        x, y = sql_name(c + suffixes[0]), sql_name(c + suffixes[1])
+        if isinstance(pairs.schema[c + suffixes[0]].dataType, MapType):
+            fx, fy = f"array_sort(map_entries({x}))", f"array_sort(map_entries({y}))"
+        else:
+            fx, fy = x, y
+        flag = f"CAST(coalesce({fx} <=> {fy}, false) AS INT)"
         if layout == "struct":
-            out.append(F.struct(x.alias("x"), y.alias("y"), flag.alias("matched")).alias(c))
-        elif layout == "flat":
-            out += [x, y, flag.alias(c + MATCHED)]
+            out.append(F.expr(f"named_struct('x', {x}, 'y', {y}, 'matched', {flag}) AS {sql_name(c)}"))
         else:
-            raise ValueError("layout must be 'struct' or 'flat'")
+            out += [F.expr(x), F.expr(y), F.expr(f"{flag} AS {sql_name(c + MATCHED)}")]
     return out
 
 
@@ -222,6 +238,7 @@ def diff_tables(
     layout: str = "struct",
     key_normalizer: Callable[[Column], Column] | None = None,
     carry_left: Sequence[str] = (),
+    strategy: str | None = None,
 ) -> DataFrame:
     """Side-by-side report of two tables: one row per pair of rows with equal key.
 
@@ -233,7 +250,7 @@ def diff_tables(
     if columns is None:
         key_set = {k.lower() for k in keys} | {c.lower() for c in carry_left}
         columns = [c for c in left.columns if c.lower() not in key_set]
-    pairs = align(left, right, keys, columns, null_token, suffixes, on_duplicate, key_normalizer, carry_left)
+    pairs = align(left, right, keys, columns, null_token, suffixes, on_duplicate, key_normalizer, carry_left, strategy)
     return with_match_flags(pairs, keys, columns, layout, suffixes, carry_left)
 
 

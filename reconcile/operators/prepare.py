@@ -22,6 +22,16 @@ def qcol(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A text value as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def resolve_name(df: DataFrame, name: str) -> str:
     """The column of `df` named `name`, ignoring case, as Spark's analyzer binds it."""
     exact = [c for c in df.columns if c == name]

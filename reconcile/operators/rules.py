@@ -3,55 +3,78 @@
 Values are trimmed (no-break space included); empty text and NULL or null in any case count
 as missing. Amounts and counts compare by numeric value when both are plain decimal
 numerals, codes and identifiers compare ignoring case.
+
+Each rule is expressed as a normal form computed once per row on each side, before the
+join: two values match exactly when their normal forms are equal (both missing counting
+as equal). The join's output stage then only compares two prepared columns per cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reconcile.columns import NULL_TOKEN
 from reconcile.functions.text import canonical_decimal, is_plain_decimal, strip_ws
-from reconcile.operators.compare import SUFFIXES
-from reconcile.operators.prepare import as_list, qcol
+from reconcile.operators.prepare import qcol, resolve_name
 
 NUMERIC_KINDS = ("amount", "count")
 TEXT_KINDS = ("code", "id")
 
 
-def _missing(t: Column) -> Column:
-    u = F.upper(t)
-    return t.isNull() | (u == F.lit("")) | (u == F.lit("NULL"))
-
+def lenient_form(value: Column, kind: str) -> Column:
+    """The normal form of a value under the rule for `kind`; null when the value is missing.
 
-def lenient_flag(x: Column, y: Column, kind: str) -> Column:
-    """1 when two values agree under the rule for `kind`, else 0."""
-    tx, ty = strip_ws(x), strip_ws(y)
-    mx, my = _missing(tx), _missing(ty)
+    Numerals become their exact canonical text prefixed by `#`, other texts their trimmed
+    (for codes also upper-cased) text prefixed by `=`, so the two kinds of form never meet.
+    """
+    t = strip_ws(value)
+    u = F.upper(t)
+    missing = value.isNull() | (t == F.lit("")) | (u == F.lit("NULL"))
     if kind in NUMERIC_KINDS:
-        numeric = is_plain_decimal(tx) & is_plain_decimal(ty)
-        present_equal = F.when(numeric, canonical_decimal(tx) == canonical_decimal(ty)).otherwise(tx == ty)
+        present = F.when(is_plain_decimal(t), F.concat(F.lit("#"), canonical_decimal(t))).otherwise(F.concat(F.lit("="), t))
     elif kind in TEXT_KINDS:
-        present_equal = F.upper(tx) == F.upper(ty)
+        present = F.concat(F.lit("="), u)
     else:
         raise ValueError(f"unknown value kind {kind!r}")
-    agree = F.when(mx & my, F.lit(True)).when(mx | my, F.lit(False)).otherwise(present_equal)
-    return F.coalesce(agree, F.lit(False)).cast("int")
+    return F.when(missing, F.lit(None).cast("string")).otherwise(present)
 
 
-def rule_based_report(
-    pairs: DataFrame,
-    key: str | Sequence[str],
+def lenient_flag(x: Column, y: Column, kind: str) -> Column:
+    """1 when two values agree under the rule for `kind`, else 0."""
+    return lenient_form(x, kind).eqNullSafe(lenient_form(y, kind)).cast("int")
+
+
+def rule_based_diff(
+    left: DataFrame,
+    right: DataFrame,
     kinds: Mapping[str, str],
-    suffixes: tuple[str, str] = SUFFIXES,
+    key: str = "rowkey",
+    null_token: str = NULL_TOKEN,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Turn aligned pairs into a report whose flags follow each column's value kind.
+    """Side-by-side report whose values are those of the exact report and whose flags follow
+    each column's value kind (`kinds` maps column to amount, count, code or id, in order)."""
 
-    `kinds` maps each compared column, in report order, to amount, count, code or id.
-    """
-    out = [qcol(k) for k in as_list(key)]
-    for c, kind in kinds.items():
-        x, y = qcol(c + suffixes[0]), qcol(c + suffixes[1])
-        out.append(F.struct(x.alias("x"), y.alias("y"), lenient_flag(x, y, kind).alias("matched")).alias(c))
-    return pairs.select(*out)
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        exprs = [F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token)).alias(f"__k{tag}")]
+        for i, (c, kind) in enumerate(kinds.items()):
+            v = F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token))
+            exprs += [v.alias(f"__v{tag}{i}"), lenient_form(v, kind).alias(f"__n{tag}{i}")]
+        return df.select(*exprs)
+
+    lp, rp = side(left, "l"), side(right, "r")
+    if strategy:
+        lp = lp.hint(strategy)
+    joined = lp.join(rp, F.col("__kl") == F.col("__kr"), "inner")
+    cells = [
+        F.struct(
+            F.col(f"__vl{i}").alias("x"),
+            F.col(f"__vr{i}").alias("y"),
+            F.col(f"__nl{i}").eqNullSafe(F.col(f"__nr{i}")).cast("int").alias("matched"),
+        ).alias(c)
+        for i, c in enumerate(kinds)
+    ]
+    return joined.select(F.col("__kl").alias(key), *cells)

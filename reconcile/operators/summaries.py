@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from reconcile.functions.text import canonical_decimal, is_plain_decimal, strip_ws
-from reconcile.operators.prepare import qcol
+from reconcile.operators.prepare import qcol, sql_name, sql_text
 
 
 def _mismatch(c: str) -> Column:
@@ -42,23 +42,19 @@ def mismatch_names(columns: Sequence[str]) -> Column:
 def cells(report: DataFrame, columns: Sequence[str], key: str = "rowkey", only_mismatched: bool = True) -> DataFrame:
     """Unpivot a report into one row per cell: key, column_name, report_position, values, flag.
 
-    With `only_mismatched` the agreeing cells are dropped before the rows are generated.
+    Each row's cells are generated with `inline` over an array of structs and, with
+    `only_mismatched`, agreeing cells are dropped by an ordinary filter right after, both
+    inside one code-generated stage.
     """
-    structs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i + 1).alias("report_position"),
-                qcol(c).getField("x").alias("left_value"),
-                qcol(c).getField("y").alias("right_value"),
-                qcol(c).getField("matched").alias("matched"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    structs = ", ".join(
+        f"named_struct('column_name', {sql_text(c)}, 'report_position', {i + 1}, "
+        f"'left_value', {sql_name(c)}.x, 'right_value', {sql_name(c)}.y, 'matched', {sql_name(c)}.matched)"
+        for i, c in enumerate(columns)
     )
+    long = report.select(qcol(key), F.expr(f"inline(array({structs}))"))
     if only_mismatched:
-        structs = F.filter(structs, lambda s: s.getField("matched") == 0)
-    return report.select(qcol(key), F.inline(structs))
+        long = long.where(F.col("matched") == 0)
+    return long
 
 
 def mismatched_cells_long(report: DataFrame, columns: Sequence[str], key: str = "rowkey") -> DataFrame:

@@ -10,7 +10,13 @@ from reconcile.operators import compare, profile, rules, summaries
 from reconcile.operators.prepare import qcol
 from reconcile.plans.config import column_info, column_kinds
 from reconcile.plans import sqltext
-from reconcile.plans.extracts import POLICY_EXTRACT_DIFF_SQL, extracts, policy_extract_diff, policy_extract_pairs
+from reconcile.plans.extracts import (
+    EXTRACT_JOIN,
+    POLICY_EXTRACT_DIFF_SQL,
+    extracts,
+    policy_extract_diff,
+    policy_extract_pairs,
+)
 
 _REPORT = f"WITH report AS ({POLICY_EXTRACT_DIFF_SQL}) "
 _CELLS = _REPORT + f", cells AS ({sqltext.cells_query(POLICY_COLUMNS, 'report')}) "
@@ -146,8 +152,8 @@ def mismatch_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with flags that forgive formatting according to each column's kind."""
-    kinds = column_kinds(spark, data_dir)
-    return rules.rule_based_report(policy_extract_pairs(spark, data_dir), KEY, kinds)
+    left, right = extracts(spark, data_dir)
+    return rules.rule_based_diff(left, right, column_kinds(spark, data_dir), KEY, strategy=EXTRACT_JOIN)
 
 
 def row_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

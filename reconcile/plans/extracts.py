@@ -23,6 +23,10 @@ REPORT_COLUMN = "all_cov_term_prem"
 COMBINE_COLUMNS = ("plcy_nb", "bi_limit")
 # Partition count the written report is spread over, as the original job wrote it.
 OUTPUT_PARTITIONS = 1000
+# Join hint for comparing the two extracts. They are of similar size and large, so the
+# report is always a shuffled sort-merge join on the key; broadcasting a whole extract
+# would copy it to every executor. Adaptive execution still splits skewed key partitions.
+EXTRACT_JOIN = "merge"
 
 
 _TEXT_COLUMNS = ["rowkey"] + POLICY_COLUMNS + ["src_system", "last_modified", "remarks"]
@@ -59,25 +63,25 @@ def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def policy_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side report of the two extracts: per compared column left, right and a flag."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS)
+    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
 
 
 def policy_extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned pairs (key, 25 left values, 25 right values), null-filled."""
     left, right = extracts(spark, data_dir)
-    return compare.align(left, right, KEY, POLICY_COLUMNS)
+    return compare.align(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
 
 
 def strict_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, failing at run time with the key's value when a key repeats on a side."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, on_duplicate="error")
+    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, on_duplicate="error", strategy=EXTRACT_JOIN)
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic diff: every non-key column of the left extract, right bound by name."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY)
+    return compare.diff_tables(left, right, KEY, strategy=EXTRACT_JOIN)
 
 
 def null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
