@@ -25,18 +25,21 @@ MATCHED = "_matched"
 
 
 def _check_names(keys: list[str], columns: list[str], suffixes: tuple[str, str]) -> None:
-    produced = list(keys)
-    for c in columns:
-        produced += [c, c + suffixes[0], c + suffixes[1], c + MATCHED]
-    seen: dict[str, str] = {}
-    for name in produced:
-        low = name.lower()
-        if low in seen and seen[low] != name:
-            raise ValueError(f"generated column names collide ignoring case: {seen[low]!r} and {name!r}")
-        seen[low] = name
+    """Reject compared columns that repeat, or output names that collide ignoring case."""
     dupes = {c for c in columns if columns.count(c) > 1} | {k for k in keys if k in columns}
     if dupes:
         raise ValueError(f"columns listed twice or used as key and value: {sorted(dupes)}")
+    layouts = [
+        list(keys) + list(columns),
+        list(keys) + [c + s for c in columns for s in (suffixes[0], suffixes[1], MATCHED)],
+    ]
+    for produced in layouts:
+        seen: dict[str, str] = {}
+        for name in produced:
+            low = name.lower()
+            if low in seen:
+                raise ValueError(f"generated column names collide ignoring case: {seen[low]!r} and {name!r}")
+            seen[low] = name
 
 
 def _side(
