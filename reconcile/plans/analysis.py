@@ -209,7 +209,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_key_report(left, right, KEY)
 
 
-def reference_rejoin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejoined_column_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-column reports joined back on the key, in factorised form.
 
     Joining the 25 column reports on the key gives, for a key with m left and n right rows,

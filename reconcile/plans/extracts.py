@@ -21,7 +21,7 @@ UNION_COLUMN = "pd_limit"
 REPORT_COLUMN = "all_cov_term_prem"
 # Columns whose reports `combine_reports` joins (policy number and bodily-injury limit).
 COMBINE_COLUMNS = ("plcy_nb", "bi_limit")
-# Partition count the written report is spread over, as the original job wrote it.
+# Partition count the report is spread over before it is written.
 OUTPUT_PARTITIONS = 1000
 # Join hint for comparing the two extracts. They are of similar size and large, so the
 # report is always a shuffled sort-merge join on the key; broadcasting a whole extract

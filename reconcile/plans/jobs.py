@@ -10,7 +10,7 @@ from reconcile.columns import KEY, NULL_TOKEN, POLICY_COLUMNS
 from reconcile.operators import compare
 from reconcile.sources import csv
 
-# Part files the written report is spread over, as the original job wrote it.
+# Part files the written report is spread over: small enough files for downstream readers.
 REPORT_PARTITIONS = 1000
 
 

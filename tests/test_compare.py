@@ -19,6 +19,7 @@ def flags(df, column="v"):
 
 
 def test_cell_and_key_edge_cases(spark):
+    # Made-up keys and values covering case, spaces, number formats and null spellings.
     left = [
         ("k01", "a"), ("k02", "a"), ("k03", "a"), ("k04", "100"), ("k05", "010"), ("k06", "a"),
         ("k07", None), ("k09", None), ("k10", None), ("k11", None), ("k12", None),
@@ -173,16 +174,21 @@ rows = st.lists(st.tuples(keys, vals, vals), max_size=8)
 def test_properties(spark, left, right):
     schema = "rowkey string, a string, b string"
     l, r = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
-    fill = lambda v: "NULL" if v is None else v
+    def fill(v):
+        return "NULL" if v is None else v
+
     expected_pairs = sum(1 for x in left for y in right if fill(x[0]) == fill(y[0]))
     report = compare.diff_tables(l, r, "rowkey", ["a", "b"]).collect()
     assert len(report) == expected_pairs
     swapped = compare.diff_tables(r, l, "rowkey", ["a", "b"]).collect()
-    norm = lambda rs, swap: sorted(
-        (x["rowkey"],) + tuple((x[c]["y"], x[c]["x"]) if swap else (x[c]["x"], x[c]["y"]) for c in "ab")
-        + tuple(x[c]["matched"] for c in "ab")
-        for x in rs
-    )
+    def norm(rs, swap):
+        return sorted(
+            (x["rowkey"],)
+            + tuple((x[c]["y"], x[c]["x"]) if swap else (x[c]["x"], x[c]["y"]) for c in "ab")
+            + tuple(x[c]["matched"] for c in "ab")
+            for x in rs
+        )
+
     assert norm(report, False) == norm(swapped, True)
     unique = list({fill(x[0]): x for x in left}.values())
     u = spark.createDataFrame(unique, schema)

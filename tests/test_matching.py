@@ -11,7 +11,9 @@ from reconcile.sources.tables import read_table
 
 
 def brute_force_partners(left_rows, right_rows, min_equal=20):
-    fill = lambda v: "NULL" if v is None else v
+    def fill(v):
+        return "NULL" if v is None else v
+
     lkeys = {fill(r["rowkey"]) for r in left_rows}
     rkeys = {fill(r["rowkey"]) for r in right_rows}
     lo = [r for r in left_rows if fill(r["rowkey"]) not in rkeys and r["plcy_nb"] is not None]
