@@ -87,9 +87,9 @@ def sampled_mismatch_rates(
     return report.agg(*aggs).select(F.inline(rows))
 
 
-def row_fingerprint(values: Sequence[Column]) -> Column:
+def row_fingerprint(values: Sequence[Column]) -> tuple[Column, Column]:
     """A 96-bit fingerprint of a row's values: two independent hashes of the column sequence."""
-    return F.struct(F.xxhash64(*values).alias("h1"), F.hash(F.lit("fp"), *values).alias("h2"))
+    return F.xxhash64(*values), F.hash(F.lit("fp"), *values).cast("long")
 
 
 def hashed_row_diff(
@@ -97,19 +97,25 @@ def hashed_row_diff(
 ) -> DataFrame:
     """Keys with at least one differing pair, found by comparing row fingerprints.
 
-    Each side is reduced per key to its smallest and largest fingerprint (a partially
-    aggregated group-by), so only one small row per key crosses the join. A key has a
-    differing pair unless both sides hold a single fingerprint and it is the same one.
+    Each side is reduced per key to the smallest and largest value of each hash, four long
+    columns aggregated in a hash table with map-side combining, so only one small row per
+    key crosses the join. A key has a differing pair unless both sides hold a single
+    fingerprint and it is the same one.
     """
     def per_key(df: DataFrame, tag: str) -> DataFrame:
         vals = [F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token)) for c in columns]
+        h1, h2 = row_fingerprint(vals)
         fk = F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token)).alias(key)
-        return df.select(fk, row_fingerprint(vals).alias("__fp")).groupBy(key).agg(
-            F.min("__fp").alias(f"{tag}_lo"), F.max("__fp").alias(f"{tag}_hi")
+        return df.select(fk, h1.alias("__h1"), h2.alias("__h2")).groupBy(key).agg(
+            F.min("__h1").alias(f"{tag}_lo1"), F.max("__h1").alias(f"{tag}_hi1"),
+            F.min("__h2").alias(f"{tag}_lo2"), F.max("__h2").alias(f"{tag}_hi2"),
         )
 
     both = per_key(left, "l").join(per_key(right, "r"), key, "inner")
-    same = (F.col("l_lo") == F.col("l_hi")) & (F.col("r_lo") == F.col("r_hi")) & (F.col("l_lo") == F.col("r_lo"))
+    same = F.lit(True)
+    for i in ("1", "2"):
+        lo_l, hi_l, lo_r, hi_r = (F.col(f"{t}_{b}{i}") for t, b in (("l", "lo"), ("l", "hi"), ("r", "lo"), ("r", "hi")))
+        same = same & (lo_l == hi_l) & (lo_r == hi_r) & (lo_l == lo_r)
     return both.where(~same).select(key)
 
 

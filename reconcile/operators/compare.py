@@ -265,48 +265,56 @@ def full_outer_diff(
     null_token: str | None = NULL_TOKEN,
     suffixes: tuple[str, str] = SUFFIXES,
     presence_column: str = "presence",
+    strategy: str | None = None,
 ) -> DataFrame:
     """The report plus rows whose key is on one side only, marked in `presence_column`.
 
     Shared keys give `both` rows exactly as `diff_tables`; a row whose key is missing on
     the other side gives one `left_only` or `right_only` row whose absent value is null
-    and whose flags are 0. Built as an inner join plus two anti joins over the same key
-    exchanges, so each part keeps adaptive skew splitting, which a full outer join lacks.
+    and whose flags are 0. Built as an inner join plus two anti joins over the same two
+    projected sides, so Spark shuffles each side once and reuses the exchange, and each
+    join keeps adaptive skew splitting, which a full outer join lacks.
     """
     keys = as_list(key)
     if columns is None:
         key_set = {k.lower() for k in keys}
         columns = [c for c in left.columns if c.lower() not in key_set]
     columns = list(columns)
-    lp = _side(left, keys, columns, suffixes[0], null_token, None, "__k", "pairs", "left")
-    rp = _side(right, keys, columns, suffixes[1], null_token, None, "__k", "pairs", "right")
-    key_cols = [f"__k{i}" for i in range(len(keys))]
-    both = diff_tables(left, right, keys, columns, null_token, suffixes, "pairs", "struct")
-    both = both.select(F.lit("both").alias(presence_column), *both.columns)
-
-    def one_sided(present: DataFrame, absent: DataFrame, label: str, present_suffix: str) -> DataFrame:
-        if null_token is not None:
-            rows = present.join(absent.select(*key_cols), key_cols, "left_anti")
-        else:
-            cond = reduce(lambda a, b: a & b, [present[k].eqNullSafe(absent[k]) for k in key_cols])
-            rows = present.join(absent.select(*key_cols), cond, "left_anti")
+    _check_names(keys, columns, suffixes)
+    lp = _side(left, keys, columns, suffixes[0], null_token, None, "__lk", "pairs", "left")
+    rp = _side(right, keys, columns, suffixes[1], null_token, None, "__rk", "pairs", "right")
+    if strategy:
+        lp, rp = lp.hint(strategy), rp.hint(strategy)
+    lk = [F.col(f"__lk{i}") for i in range(len(keys))]
+    rk = [F.col(f"__rk{i}") for i in range(len(keys))]
+    if null_token is not None:
+        cond = reduce(lambda a, b: a & b, [a == b for a, b in zip(lk, rk)])
+    else:
+        cond = reduce(lambda a, b: a & b, [a.eqNullSafe(b) for a, b in zip(lk, rk)])
+    pairs = lp.join(rp, cond, "inner").select(
+        *[F.col(f"__lk{i}").alias(k) for i, k in enumerate(keys)],
+        *[qcol(c + suffixes[0]) for c in columns],
+        *[qcol(c + suffixes[1]) for c in columns],
+    )
+    both = with_match_flags(pairs, keys, columns, "struct", suffixes)
+    both = both.select(F.lit("both").alias(presence_column), *[qcol(c) for c in both.columns])
+
+    def one_sided(rows: DataFrame, prefix: str, label: str, present_suffix: str) -> DataFrame:
         cells = []
         for c in columns:
             value = qcol(c + present_suffix)
-            missing = F.lit(None).cast(present.schema[c + present_suffix].dataType)
+            missing = F.lit(None).cast(rows.schema[c + present_suffix].dataType)
             x, y = (value, missing) if present_suffix == suffixes[0] else (missing, value)
             cells.append(F.struct(x.alias("x"), y.alias("y"), F.lit(0).alias("matched")).alias(c))
         return rows.select(
             F.lit(label).alias(presence_column),
-            *[F.col(k).alias(keys[i]) for i, k in enumerate(key_cols)],
+            *[F.col(f"{prefix}{i}").alias(k) for i, k in enumerate(keys)],
             *cells,
         )
 
-    return union_reports(
-        both,
-        one_sided(lp, rp, "left_only", suffixes[0]),
-        one_sided(rp, lp, "right_only", suffixes[1]),
-    )
+    left_only = one_sided(lp.join(rp, cond, "left_anti"), "__lk", "left_only", suffixes[0])
+    right_only = one_sided(rp.join(lp, cond, "left_anti"), "__rk", "right_only", suffixes[1])
+    return union_reports(both, left_only, right_only)
 
 
 def flatten_report(report: DataFrame, columns: Sequence[str], suffixes: tuple[str, str] = SUFFIXES) -> DataFrame:

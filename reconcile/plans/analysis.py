@@ -127,7 +127,7 @@ def one_sided_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_outer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report plus one-sided rows, marked both, left_only or right_only."""
     left, right = extracts(spark, data_dir)
-    return compare.full_outer_diff(left, right, KEY, POLICY_COLUMNS)
+    return compare.full_outer_diff(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
 
 
 def column_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:

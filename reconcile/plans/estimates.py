@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reconcile.columns import KEY, LEFT, POLICY_COLUMNS, RIGHT
 from reconcile.operators import approx, quality, summaries, triage
 from reconcile.plans.extracts import extracts, policy_extract_diff
+from reconcile.session import cut_lineage
 from reconcile.sources.tables import read_table
 
 LABELS_TABLE = "review_labels"
@@ -52,7 +53,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatch_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every differing cell scored as a genuine break or formatting noise."""
-    model = triage.fit_break_model(training_labels(spark, data_dir))
+    """Every differing cell scored as a genuine break or formatting noise.
+
+    The model is fitted once and materialised: it holds at most one row per compared
+    column and cause, and every scored cell reads it.
+    """
+    model = cut_lineage(triage.fit_break_model(training_labels(spark, data_dir)))
     cells = summaries.mismatched_cells_long(policy_extract_diff(spark, data_dir), POLICY_COLUMNS)
     return triage.score_cells(cells.drop("report_position"), model)
