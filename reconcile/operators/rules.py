@@ -56,14 +56,22 @@ def rule_based_diff(
     strategy: str | None = None,
 ) -> DataFrame:
     """Side-by-side report whose values are those of the exact report and whose flags follow
-    each column's value kind (`kinds` maps column to amount, count, code or id, in order)."""
+    each column's value kind (`kinds` maps column to amount, count, code or id, in order).
+
+    Each side is hash-partitioned on the filled key first, the exchange the join needs
+    anyway, and its normal forms are computed once per row in the tasks after that
+    shuffle; the join then reuses the partitioning. The exchange carries only raw values
+    and the string work is spread over all join partitions.
+    """
 
     def side(df: DataFrame, tag: str) -> DataFrame:
-        exprs = [F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token)).alias(f"__k{tag}")]
-        for i, (c, kind) in enumerate(kinds.items()):
-            v = F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token))
-            exprs += [v.alias(f"__v{tag}{i}"), lenient_form(v, kind).alias(f"__n{tag}{i}")]
-        return df.select(*exprs)
+        raw = df.select(
+            F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token)).alias(f"__k{tag}"),
+            *[F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token)).alias(f"__v{tag}{i}") for i, c in enumerate(kinds)],
+        )
+        spread = raw.repartition(F.col(f"__k{tag}"))
+        forms = [lenient_form(F.col(f"__v{tag}{i}"), kind).alias(f"__n{tag}{i}") for i, kind in enumerate(kinds.values())]
+        return spread.select("*", *forms)
 
     lp, rp = side(left, "l"), side(right, "r")
     if strategy:
