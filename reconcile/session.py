@@ -38,3 +38,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored
+
+
+# Session settings the library's plans are designed around. Adaptive execution re-plans
+# joins from measured sizes, splits skewed join partitions (a key holding a large share of
+# the rows, such as all null keys filled to NULL) and merges small shuffle partitions.
+RECOMMENDED_SQL_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "128MB",
+}
+
+
+def apply_recommended(spark: SparkSession, overwrite: bool = False) -> dict[str, str]:
+    """Set `RECOMMENDED_SQL_CONF` on the session, leaving values the caller already set.
+
+    Returns the settings that were changed.
+    """
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    changed = {}
+    for key, value in RECOMMENDED_SQL_CONF.items():
+        if key in explicit and not overwrite:
+            continue
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+            changed[key] = value
+    return changed

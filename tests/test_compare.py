@@ -195,3 +195,21 @@ def test_properties(spark, left, right):
     self_diff = compare.diff_tables(u, u, "rowkey", ["a", "b"]).collect()
     assert len(self_diff) == len(unique)
     assert all(x[c]["matched"] == 1 for x in self_diff for c in "ab")
+
+
+def test_recommended_settings_apply(spark):
+    from reconcile.session import RECOMMENDED_SQL_CONF, apply_recommended
+
+    apply_recommended(spark)
+    assert all(spark.conf.get(k) == v for k, v in RECOMMENDED_SQL_CONF.items() if k != "spark.sql.shuffle.partitions")
+
+
+def test_report_plan_is_one_join_over_pruned_scans(spark, data_root):
+    from reconcile.plans import extracts
+
+    df = extracts.policy_extract_diff(spark, f"{data_root}/sf0.01")
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and "BroadcastHashJoin" not in plan
+    assert "remarks" not in df._jdf.queryExecution().sparkPlan().toString()
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
