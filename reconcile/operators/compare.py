@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from pyspark.sql.types import MapType, StringType
 
 from reconcile.columns import NULL_TOKEN
@@ -78,23 +77,28 @@ def _side(
         e = f"coalesce(CAST({name} AS STRING), {token})" if token else name
         exprs.append(F.expr(f"{e} AS {sql_name(c + suffix)}"))
     out = df.select(*exprs)
-    if on_duplicate == "error":
-        key_cols = [f"{key_prefix}{i}" for i in range(len(keys))]
-        rows_per_key = F.count(F.lit(1)).over(Window.partitionBy(*key_cols))
-        message = F.concat(
-            F.lit(f"key repeats on the {side_name} side: "),
-            F.to_json(F.struct(*[F.col(k).alias(keys[i]) for i, k in enumerate(key_cols)])),
-        )
-        out = (
-            out.withColumn("__rows_per_key", rows_per_key)
-            .where(F.assert_true(F.col("__rows_per_key") <= 1, message).isNull())
-            .drop("__rows_per_key")
-        )
-    elif on_duplicate != "pairs":
+    if on_duplicate not in ("pairs", "error"):
         raise ValueError("on_duplicate must be 'pairs' or 'error'")
     return out
 
 
+def _repeated_key_failure(side: DataFrame, keys: list[str], key_prefix: str, side_name: str) -> DataFrame:
+    """Rows that make the action fail naming a repeated key; no rows when keys are unique.
+
+    Rows per key come from a partially aggregated count, so a key holding a large share of
+    the rows is pre-counted in every task instead of being gathered in one.
+    """
+    key_cols = [f"{key_prefix}{i}" for i in range(len(keys))]
+    counts = side.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__rows"))
+    message = F.concat(
+        F.lit(f"key repeats on the {side_name} side: "),
+        F.to_json(F.struct(*[F.col(k).alias(keys[i]) for i, k in enumerate(key_cols)])),
+    )
+    # A filter condition is never pruned away, so the check runs under any projection.
+    failing = F.when(F.col("__rows") > 1, F.raise_error(message))
+    return counts.where(failing.isNotNull()).select(F.lit(1).alias("__failure"))
+
+
 def align(
     left: DataFrame,
     right: DataFrame,
@@ -143,12 +147,19 @@ def align(
     if strategy:
         lp = lp.hint(strategy)
     joined = lp.join(rp, reduce(lambda a, b: a & b, cond), "inner")
-    return joined.select(
+    pairs = joined.select(
         *[qcol(c) for c in carry_left],
         *[F.col(f"__lk{i}").alias(k) for i, k in enumerate(keys)],
         *[qcol(c + suffixes[0]) for c in columns],
         *[qcol(c + suffixes[1]) for c in columns],
     )
+    if on_duplicate == "error":
+        failures = _repeated_key_failure(lp, keys, "__lk", "left").unionByName(
+            _repeated_key_failure(rp, keys, "__rk", "right")
+        )
+        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in pairs.schema.fields]
+        pairs = pairs.unionByName(failures.select(*filler))
+    return pairs
 
 
 def equal_flag(x: Column, y: Column, data_type=None) -> Column:

@@ -213,3 +213,17 @@ def test_report_plan_is_one_join_over_pruned_scans(spark, data_root):
     assert plan.count("SortMergeJoin") == 1 and "BroadcastHashJoin" not in plan
     assert "remarks" not in df._jdf.queryExecution().sparkPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_strict_mode_checks_under_any_action(spark):
+    schema = "rowkey string, a string"
+    left = spark.createDataFrame([("d", "1"), ("d", "2"), ("e", "1")], schema)
+    right = spark.createDataFrame([("d", "1"), ("e", "1")], schema)
+    with pytest.raises(Exception, match="key repeats on the left side"):
+        compare.diff_tables(left, right, "rowkey", ["a"], on_duplicate="error").count()
+    with pytest.raises(Exception, match="key repeats on the right side"):
+        compare.diff_tables(right, left, "rowkey", ["a"], on_duplicate="error").count()
+    unique = spark.createDataFrame([("d", "1"), ("e", "2")], schema)
+    out = compare.diff_tables(unique, right, "rowkey", ["a"], on_duplicate="error")
+    assert out.count() == 2
+    assert sorted((r["rowkey"], r["a"]["matched"]) for r in out.collect()) == [("d", 1), ("e", 0)]
