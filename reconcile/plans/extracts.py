@@ -27,6 +27,9 @@ OUTPUT_PARTITIONS = 1000
 # report is always a shuffled sort-merge join on the key; broadcasting a whole extract
 # would copy it to every executor. Adaptive execution still splits skewed key partitions.
 EXTRACT_JOIN = "merge"
+# Left rows a key must hold to be salted over several join tasks (see `compare.align`).
+# Such a key would otherwise be joined by one task however large it grows.
+HOT_KEY_ROWS = 1_000_000
 
 
 _TEXT_COLUMNS = ["rowkey"] + POLICY_COLUMNS + ["src_system", "last_modified", "remarks"]
@@ -63,13 +66,13 @@ def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def policy_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side report of the two extracts: per compared column left, right and a flag."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
+    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN, hot_key_rows=HOT_KEY_ROWS)
 
 
 def policy_extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned pairs (key, 25 left values, 25 right values), null-filled."""
     left, right = extracts(spark, data_dir)
-    return compare.align(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
+    return compare.align(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN, hot_key_rows=HOT_KEY_ROWS)
 
 
 def strict_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def strict_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic diff: every non-key column of the left extract, right bound by name."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY, strategy=EXTRACT_JOIN)
+    return compare.diff_tables(left, right, KEY, strategy=EXTRACT_JOIN, hot_key_rows=HOT_KEY_ROWS)
 
 
 def null_fill(spark: SparkSession, data_dir: str) -> DataFrame:

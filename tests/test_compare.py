@@ -227,3 +227,16 @@ def test_strict_mode_checks_under_any_action(spark):
     out = compare.diff_tables(unique, right, "rowkey", ["a"], on_duplicate="error")
     assert out.count() == 2
     assert sorted((r["rowkey"], r["a"]["matched"]) for r in out.collect()) == [("d", 1), ("e", 0)]
+
+
+def test_salted_hot_keys_give_the_same_report(spark):
+    # Made-up rows: one key holds most left rows and several right rows; nulls fill to NULL.
+    left = [("hot", str(i % 7)) for i in range(300)] + [("c1", "1"), (None, "2"), ("c2", "x")]
+    right = [("hot", str(i)) for i in range(5)] + [("c1", "1"), ("NULL", "2"), ("c3", "y")]
+    l, r = spark.createDataFrame(left, KV), spark.createDataFrame(right, KV)
+    plain = compare.diff_tables(l, r, "rowkey", ["v"])
+    salted = compare.diff_tables(l, r, "rowkey", ["v"], hot_key_rows=100, salts=8)
+    assert salted.count() == 300 * 5 + 2
+    assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
+    untouched = compare.diff_tables(l, r, "rowkey", ["v"], hot_key_rows=10_000)
+    assert sorted(map(str, untouched.collect())) == sorted(map(str, plain.collect()))
