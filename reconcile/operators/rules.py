@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reconcile.columns import NULL_TOKEN
 from reconcile.functions.text import canonical_decimal, is_plain_decimal, strip_ws
-from reconcile.operators.prepare import qcol, resolve_name
+from reconcile.operators.prepare import qcol, resolve_name, sql_name
 
 NUMERIC_KINDS = ("amount", "count")
 TEXT_KINDS = ("code", "id")
@@ -47,6 +47,53 @@ def lenient_flag(x: Column, y: Column, kind: str) -> Column:
     return lenient_form(x, kind).eqNullSafe(lenient_form(y, kind)).cast("int")
 
 
+_WS_SQL = "' \\t\\n\\u000B\\u000C\\r\\u00A0'"
+_PLAIN_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+
+
+def _staged_forms(df: DataFrame, value_cols: list[str], kinds: list[str], tag: str) -> DataFrame:
+    """Add the normal form of each value column, computed in three small projections.
+
+    Each stage computes a part once (trimmed text; its upper case, numeral test and numeral
+    parts; the form), and Spark keeps stages apart when a part is used several times, so
+    no part is evaluated twice per cell. Same result as `lenient_form`.
+    """
+    t = [f"__t{tag}{i}" for i in range(len(value_cols))]
+    stage1 = df.selectExpr("*", *[f"trim(BOTH {_WS_SQL} FROM `{v}`) AS `{t[i]}`" for i, v in enumerate(value_cols)])
+    exprs = []
+    for i, kind in enumerate(kinds):
+        ti = f"`{t[i]}`"
+        exprs.append(f"upper({ti}) AS `__u{tag}{i}`")
+        if kind in NUMERIC_KINDS:
+            body = f"trim(LEADING '-' FROM trim(LEADING '+' FROM {ti}))"
+            exprs += [
+                f"{ti} RLIKE {_PLAIN_SQL} AS `__p{tag}{i}`",
+                f"left({ti}, 1) = '-' AS `__s{tag}{i}`",
+                f"trim(LEADING '0' FROM substring_index({body}, '.', 1)) AS `__i{tag}{i}`",
+                f"CASE WHEN instr({ti}, '.') > 0 THEN trim(TRAILING '0' FROM substring_index({ti}, '.', -1)) ELSE '' END AS `__f{tag}{i}`",
+            ]
+    stage2 = stage1.selectExpr("*", *exprs)
+    forms = []
+    for i, kind in enumerate(kinds):
+        ti, ui = f"`{t[i]}`", f"`__u{tag}{i}`"
+        missing = f"({ti} = '' OR {ui} = 'NULL')"
+        if kind in NUMERIC_KINDS:
+            ii, fi, si, pi = f"`__i{tag}{i}`", f"`__f{tag}{i}`", f"`__s{tag}{i}`", f"`__p{tag}{i}`"
+            zero = f"({ii} = '' AND {fi} = '')"
+            canonical = (
+                f"concat(CASE WHEN {si} AND NOT {zero} THEN '-' ELSE '' END, CASE WHEN {ii} = '' THEN '0' ELSE {ii} END, "
+                f"CASE WHEN {fi} = '' THEN '' ELSE concat('.', {fi}) END)"
+            )
+            present = f"CASE WHEN {pi} THEN concat('#', {canonical}) ELSE concat('=', {ti}) END"
+        elif kind in TEXT_KINDS:
+            present = f"concat('=', {ui})"
+        else:
+            raise ValueError(f"unknown value kind {kind!r}")
+        forms.append(f"CASE WHEN {missing} THEN CAST(NULL AS STRING) ELSE {present} END AS `__n{tag}{i}`")
+    keep = [c for c in df.columns]
+    return stage2.selectExpr(*[f"`{c}`" for c in keep], *forms)
+
+
 def rule_based_diff(
     left: DataFrame,
     right: DataFrame,
@@ -70,19 +117,14 @@ def rule_based_diff(
             *[F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token)).alias(f"__v{tag}{i}") for i, c in enumerate(kinds)],
         )
         spread = raw.repartition(F.col(f"__k{tag}"))
-        forms = [lenient_form(F.col(f"__v{tag}{i}"), kind).alias(f"__n{tag}{i}") for i, kind in enumerate(kinds.values())]
-        return spread.select("*", *forms)
+        return _staged_forms(spread, [f"__v{tag}{i}" for i in range(len(kinds))], list(kinds.values()), tag)
 
     lp, rp = side(left, "l"), side(right, "r")
     if strategy:
         lp = lp.hint(strategy)
     joined = lp.join(rp, F.col("__kl") == F.col("__kr"), "inner")
     cells = [
-        F.struct(
-            F.col(f"__vl{i}").alias("x"),
-            F.col(f"__vr{i}").alias("y"),
-            F.col(f"__nl{i}").eqNullSafe(F.col(f"__nr{i}")).cast("int").alias("matched"),
-        ).alias(c)
+        f"named_struct('x', `__vl{i}`, 'y', `__vr{i}`, 'matched', CAST(`__nl{i}` <=> `__nr{i}` AS INT)) AS {sql_name(c)}"
         for i, c in enumerate(kinds)
     ]
-    return joined.select(F.col("__kl").alias(key), *cells)
+    return joined.selectExpr(f"`__kl` AS {sql_name(key)}", *cells)

@@ -41,3 +41,16 @@ def test_rule_based_flags_follow_the_rules(spark, data_root, folder):
     for r in rows:
         for c in POLICY_COLUMNS:
             assert r[c]["matched"] == lenient_equal(r[c]["x"], r[c]["y"], kinds[c]), (r["rowkey"], c, r[c])
+
+
+def test_rule_based_diff_on_tricky_values(spark):
+    from reconcile.operators import rules
+
+    # Made-up cells: letters that look like escape codes, every white-space kind, numerals.
+    kinds = {"a": "amount", "c": "code"}
+    left = [("k1", "\u000c5\t", "full"), ("k2", "f1", "nbsp "), ("k3", "010.50", " null "), ("k4", "-0", "x")]
+    right = [("k1", "5.0", "FULL"), ("k2", "1", "NBSP"), ("k3", "10.5", ""), ("k4", "0.000", "y")]
+    schema = "rowkey string, a string, c string"
+    out = rules.rule_based_diff(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), kinds)
+    got = {r["rowkey"]: (r["a"]["matched"], r["c"]["matched"]) for r in out.collect()}
+    assert got == {"k1": (1, 1), "k2": (0, 1), "k3": (1, 1), "k4": (1, 0)}
