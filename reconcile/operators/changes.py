@@ -101,20 +101,42 @@ def merge_changes(
     return apply_changes(base, last_change_per_key(changes, columns, as_of), columns, key)
 
 
-def row_history(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def row_history(changes: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """One validity interval per distinct change: valid_from, valid_to (next change) and is_current.
 
-    The next change of a key comes from `lead` over the key's changes ordered by time and
-    change_id; this streams through one sorted run per key.
+    The changes are range-partitioned on (rowkey, changed_at, change_id), so even a key
+    holding a large share of all changes is spread over several ordered partitions.
+    `lead` then runs within each (key, partition) segment, and the last change of a
+    segment takes its successor from the first change of the key's next segment, found
+    in a table of one row per segment. No task ever holds all changes of a key.
     """
     d = dedup_changes(changes)
-    w = Window.partitionBy("rowkey").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
-    has_next = F.lead("change_id").over(w).isNotNull()
-    return d.select(
+    order = ["rowkey", "changed_at", "change_id"]
+    spread = (d.repartitionByRange(partitions, *order) if partitions else d.repartitionByRange(*order)).withColumn(
+        "__part", F.spark_partition_id()
+    )
+    local = Window.partitionBy("rowkey", "__part").orderBy("changed_at", "change_id")
+    with_local = spread.select(
+        "*",
+        F.lead("changed_at").over(local).alias("__next_at"),
+        F.lead("change_id").over(local).isNotNull().alias("__has_next"),
+    )
+    firsts = spread.groupBy("rowkey", "__part").agg(F.min(F.struct("changed_at", "change_id")).alias("__first"))
+    segment = Window.partitionBy("rowkey").orderBy("__part")
+    following = firsts.select(
+        F.col("rowkey").alias("__k"),
+        F.col("__part").alias("__p"),
+        F.lead(F.col("__first.changed_at")).over(segment).alias("__seg_next_at"),
+    )
+    joined = with_local.join(
+        following, (F.col("rowkey") == F.col("__k")) & (F.col("__part") == F.col("__p")), "left"
+    )
+    is_last_in_segment = ~F.col("__has_next")
+    valid_to = F.when(is_last_in_segment, F.col("__seg_next_at")).otherwise(F.col("__next_at"))
+    return joined.select(
         "rowkey", "change_id", "op",
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (~has_next).alias("is_current"),
+        valid_to.alias("valid_to"),
+        (is_last_in_segment & F.col("__seg_next_at").isNull()).alias("is_current"),
         *[qcol(c) for c in columns],
     )

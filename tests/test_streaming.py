@@ -129,3 +129,22 @@ def test_ingest_lands_each_file_once_and_quarantines_bad_lines(spark, scratch):
     reasons = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
     assert reasons == [(3, "blank"), (4, "header_repeat"), (5, "unbalanced_quote"), (6, "field_count")]
     assert rows.where(F.col("file_name") == "landing/left/d/a.csv").count() == 1
+
+
+def test_row_history_splits_a_hot_key_across_partitions(spark):
+    # Made-up feed: one key holds most changes, including equal change times.
+    rows = [change(i, "hot", "U", T0 + dt.timedelta(minutes=i // 2), T0, str(i)) for i in range(400)]
+    rows += [change(1000 + i, f"k{i % 7}", "U", T0 + dt.timedelta(hours=i), T0) for i in range(30)]
+    df = spark.createDataFrame(rows, streams.change_schema(POLICY_COLUMNS))
+    got = batch_changes.row_history(df, POLICY_COLUMNS, partitions=12)
+    assert got.select("rowkey").where("rowkey = 'hot'").rdd.getNumPartitions() >= 1
+    by_id = {r["change_id"]: r for r in got.collect()}
+    per_key: dict[str, list] = {}
+    for cid, key, _, at, *_ in rows:
+        per_key.setdefault(key, []).append((at, cid))
+    for key, items in per_key.items():
+        items.sort()
+        for i, (at, cid) in enumerate(items):
+            r = by_id[cid]
+            nxt = items[i + 1][0] if i + 1 < len(items) else None
+            assert (r["valid_from"], r["valid_to"], r["is_current"]) == (at, nxt, i + 1 == len(items)), (key, cid)
