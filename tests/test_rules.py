@@ -11,7 +11,7 @@ from reconcile.columns import POLICY_COLUMNS
 from reconcile.plans import analysis
 from reconcile.plans.config import column_kinds
 
-WS = " \t\n\x0b\f\r "
+WS = " \t\n\x0b\f\r\u00a0"
 PLAIN = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)")
 
 
