@@ -1,0 +1,14 @@
+"""Folders that every executor can reach, for tables an operator writes and reads again."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from reconcile.session import require_checkpoint_dir
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path below the session's `spark.checkpoint.dir`."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
