@@ -22,11 +22,13 @@ columns are ignored.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +65,11 @@ def _cut(length: int, fragments: int):
     An n-gram that several of these sets hold is known to be shared and sent once, so a very
     common one costs a fragment one entry for each task, not one for each document.
     """
-    names = ["fragment", "sets", "counts", "known", "ngrams", "shared"]
+    names = ["fragment", "part", "sets", "counts", "known", "ngrams", "shared"]
+    parts = itertools.count()
 
     def flush(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        part_id = (TaskContext.get().partitionId() << 32) + next(parts)
         ids = np.fromiter(sets, np.uint64, len(sets))
         hashes = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(ids)), [len(s) for s in sets.values()])
@@ -79,17 +83,19 @@ def _cut(length: int, fragments: int):
         for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             part, whose, known = hashes[a:b].astype(np.uint32), owner[a:b], several[a:b]
             by_set = np.argsort(whose[~known], kind="stable")
+            present = np.unique(whose)
             rows.append(
                 (
                     f,
-                    ids.tobytes(),
-                    np.bincount(whose[~known], minlength=len(ids)).astype(np.int32).tobytes(),
-                    np.bincount(whose[known], minlength=len(ids)).astype(np.int32).tobytes(),
+                    part_id,
+                    ids[present].tobytes(),
+                    np.bincount(whose[~known], minlength=len(ids))[present].astype(np.int32).tobytes(),
+                    np.bincount(whose[known], minlength=len(ids))[present].astype(np.int32).tobytes(),
                     part[~known][by_set].tobytes(),
                     part[known & ~again[a:b]].tobytes(),
                 )
             )
-        kinds = [pa.int32(), *[pa.binary()] * 5]
+        kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,28 +114,35 @@ def _cut(length: int, fragments: int):
     return cut
 
 
-def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """In one fragment: how many of each set's n-grams another set holds too."""
+def _column(rows: pd.DataFrame, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name]), kind)
 
-    def column(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[name]), kind)
 
-    sets, counts, known = column("sets", np.uint64), column("counts", np.int32), column("known", np.int32)
-    ngrams, shared = column("ngrams", np.uint32), column("shared", np.uint32)
-    order = np.argsort(ngrams)
-    owner = np.repeat(np.arange(len(sets)), counts)[order]
-    ngrams = ngrams[order]
-    found = np.zeros(len(sets), np.int64)
+def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """In one fragment: how many of each set's n-grams another set holds too, one row for each part."""
+    sets, counts = _column(rows, "sets", np.uint64), _column(rows, "counts", np.int32)
+    ngrams, shared = _column(rows, "ngrams", np.uint32), _column(rows, "shared", np.uint32)
+    found = _column(rows, "known", np.int32).copy()
     if len(ngrams):
+        order = np.argsort(ngrams)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), counts)[order]
+        ngrams = ngrams[order]
         starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
         whose = sets[owner]
+        # The same set may come from several tasks, so it is the sets that must differ.
         several = np.minimum.reduceat(whose, starts) != np.maximum.reduceat(whose, starts)
         several |= np.isin(ngrams[starts], shared)
         hit = np.repeat(several, np.diff(np.append(starts, len(ngrams))))
-        found = np.bincount(owner[hit], minlength=len(sets))
-    # The same set may come from several tasks, each with the same total.
-    ids, first = np.unique(sets, return_index=True)
-    return pd.DataFrame({"set_id": ids.view(np.int64), "shared": (found + known)[first]})
+        found += np.bincount(owner[hit], minlength=len(sets)).astype(np.int32)
+    ends = np.cumsum([len(s) // 8 for s in rows["sets"]])[:-1]
+    return pd.DataFrame({"part": rows["part"], "sets": rows["sets"], "found": [x.tobytes() for x in np.split(found, ends)]})
+
+
+def _sum_shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """The fragments' counts summed for each set of a part."""
+    ids, place = np.unique(_column(rows, "sets", np.uint64), return_inverse=True)
+    shared = np.bincount(place, _column(rows, "found", np.int32), len(ids))
+    return pd.DataFrame({"set_id": ids.view(np.int64), "shared": shared.astype(np.int64)})
 
 
 def _sets_of(length: int):
@@ -259,9 +272,11 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, num: int = 4, d
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = total // FRAGMENT_NGRAMS + 1
     parts = rows.select("text").mapInArrow(
-        _cut(shingle_words, fragments), "fragment int, sets binary, counts binary, known binary, ngrams binary, shared binary"
+        _cut(shingle_words, fragments), "fragment int, part long, sets binary, counts binary, known binary, ngrams binary, shared binary"
     )
-    shared = parts.groupBy("fragment").applyInPandas(_count_shared, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    found = parts.groupBy("fragment").applyInPandas(_count_shared, "part long, sets binary, found binary")
+    sums = found.groupBy("part").applyInPandas(_sum_shared, "set_id long, shared long")
+    shared = sums.groupBy("set_id").agg(F.max("shared").alias("shared"))
     near = classes.join(shared, "set_id").where(F.col("shared") * den >= F.col("n_shingles") * num).select("node")
     texts = rows.join(near, rows["doc_id"] == near["node"]).dropDuplicates(["node"]).select("node", "text")
     sets = cut_lineage(texts.mapInArrow(_sets_of(shingle_words), "node long, size long, fragment int, ngrams array<long>"))
