@@ -152,15 +152,9 @@ def _sets_of(length: int):
         for batch in batches:
             for node, found in zip(batch["node"].to_pylist(), shingle_sets(batch["text"], length), strict=True):
                 parts = np.split(found.view(np.int64), np.searchsorted(_fragment_of(found, PAIR_FRAGMENTS), np.arange(1, PAIR_FRAGMENTS)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([node] * PAIR_FRAGMENTS, pa.int64()),
-                        pa.array([len(found)] * PAIR_FRAGMENTS, pa.int64()),
-                        pa.array(range(PAIR_FRAGMENTS), pa.int32()),
-                        pa.array(parts, pa.list_(pa.int64())),
-                    ],
-                    names=["node", "size", "fragment", "ngrams"],
-                )
+                kind = pa.list_(pa.list_(pa.int64()))
+                columns = [pa.array([node], pa.int64()), pa.array([len(found)], pa.int64()), pa.array([parts], kind)]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "parts"])
 
     return read
 
@@ -210,7 +204,7 @@ def _rare_ngrams(sets: DataFrame, similarity: _Similarity) -> DataFrame:
 
     node, size, single (n-grams that no other set has, which come first), ngram, place.
     """
-    listed = sets.select("node", "size", F.explode("ngrams").alias("ngram"))
+    listed = sets.select("node", "size", F.explode(F.flatten("parts")).alias("ngram"))
     often = cut_lineage(listed.groupBy("ngram").agg(F.count("node").alias("sets")).where("sets > 1"))
     common = listed.join(often, "ngram").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("c"))
     single = (F.col("size") - F.size("c")).cast("int")
@@ -222,40 +216,48 @@ def _rare_ngrams(sets: DataFrame, similarity: _Similarity) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
     """The pairs (a, b) that are similar: overlaps are counted in each fragment and summed."""
-    one = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("ngrams").alias("ngrams_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("ngrams").alias("ngrams_b"))
-    overlap = F.sum(F.size(F.array_intersect("ngrams_a", "ngrams_b"))).alias("overlap")
-    counted = pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b").agg(overlap)
-    return counted.where(similarity.links(F.col("overlap"), F.col("size_a") + F.col("size_b"))).select("a", "b")
+    one, other = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("parts").alias(f"parts_{x}")) for x in "ab")
+    partial = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    overlap = F.aggregate(partial, F.lit(0), lambda total, n: total + n)
+    sizes = F.col("size_a") + F.col("size_b")
+    return pairs.join(one, "a").join(other, "b").where(similarity.links(overlap, sizes)).select("a", "b")
+
+
+def _components_of(rare: DataFrame, links: DataFrame) -> DataFrame:
+    """`rare` with the component that `links` put each set into so far."""
+    return cut_lineage(rare.join(_link_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
 
 
 def _links(sets: DataFrame, similarity: _Similarity) -> DataFrame:
     """Links (a, b) between sets that connect all similar ones."""
     rare = cut_lineage(_rare_ngrams(sets, similarity))
-    centre = F.min(F.struct("single", "node", "size", "place")).alias("c")
-    centres = cut_lineage(rare.groupBy("ngram").agg(centre, F.count("node").alias("n")).where("n > 1"))
+    row = F.struct("node", "size", "single", "place").alias("x")
 
-    def pairs(candidates: DataFrame) -> DataFrame:
-        fit = candidates.where(similarity.may_link("x", "c"))
-        return fit.select(F.least("x.node", "c.node").alias("a"), F.greatest("x.node", "c.node").alias("b")).where("a < b").distinct()
+    def linked(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.select(F.least("x.node", "c.node").alias("a"), F.greatest("x.node", "c.node").alias("b")).distinct()
+        return cut_lineage(_verified(pairs, sets, similarity))
 
-    row = F.struct("node", "size", "single", "place").alias("x")
-    links = cut_lineage(_verified(pairs(rare.select("ngram", row).join(centres, "ngram")), sets, similarity))
-    if links.isEmpty():
-        joined = rare.withColumn("component", F.col("node"))
-    else:
-        found = _link_components(links)
-        joined = rare.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    joined = cut_lineage(joined)
-    # What no centre connected is compared with everything else at the n-gram outside its component.
+    # The most central set at an n-gram is the one with the fewest n-grams of its own.
+    centre = F.min(F.struct("single", "node", "size", "place")).alias("c")
+    centres = cut_lineage(rare.groupBy("ngram").agg(centre, F.count("node").alias("n")).where("n > 1").select("ngram", "c"))
+    beside = rare.select("ngram", row).join(centres, "ngram").where("x.node != c.node").where(similarity.may_link("x", "c"))
+    links = linked(beside.groupBy("x.node").agg(F.min(F.struct("c", "x")).alias("m")).select("m.c", "m.x"))
+    # Then the centres at a set's other n-grams, where they aren't connected with it yet.
+    joined = _components_of(rare, links)
+    centres = joined.groupBy("ngram").agg(
+        F.min(F.struct("single", "node", "size", "place", "component")).alias("c"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    mixed = cut_lineage(centres.where("low != high").select("ngram", "c"))
+    apart = joined.select("ngram", "component", row).join(mixed, "ngram").where("component != c.component")
+    links = links.unionByName(linked(apart.where(similarity.may_link("x", "c"))))
+    # What is still apart from most sets at an n-gram is compared with all that it isn't connected with.
+    joined = _components_of(rare, links)
     sizes = joined.groupBy("ngram", "component").agg(F.count("node").alias("n"))
-    main = cut_lineage(
-        sizes.groupBy("ngram").agg(F.max(F.struct("n", "component")).alias("m"), F.count("n").alias("parts")).where("parts > 1")
-    ).select("ngram", F.col("m.component").alias("main"))
-    apart = joined.join(main, "ngram").where("component != main")
+    main = sizes.groupBy("ngram").agg(F.max(F.struct("n", "component")).alias("m"), F.count("n").alias("parts")).where("parts > 1")
+    main = cut_lineage(main.select("ngram", F.col("m.component").alias("main")))
+    apart = joined.select("ngram", "component", row).join(main, "ngram").where("component != main")
     rest = joined.select("ngram", F.col("component").alias("other"), F.struct("node", "size", "single", "place").alias("c"))
-    open_pairs = apart.select("ngram", "component", row).join(rest, "ngram").where("component != other")
-    return links.unionByName(_verified(pairs(open_pairs), sets, similarity))
+    return links.unionByName(linked(apart.join(rest, "ngram").where("component != other").where(similarity.may_link("x", "c"))))
 
 
 def similar_groups(documents: DataFrame, shingle_words: int = 5, num: int = 4, den: int = 5) -> DataFrame:
@@ -279,12 +281,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, num: int = 4, d
     shared = sums.groupBy("set_id").agg(F.max("shared").alias("shared"))
     near = classes.join(shared, "set_id").where(F.col("shared") * den >= F.col("n_shingles") * num).select("node")
     texts = rows.join(near, rows["doc_id"] == near["node"]).dropDuplicates(["node"]).select("node", "text")
-    sets = cut_lineage(texts.mapInArrow(_sets_of(shingle_words), "node long, size long, fragment int, ngrams array<long>"))
+    sets = cut_lineage(texts.mapInArrow(_sets_of(shingle_words), "node long, size long, parts array<array<long>>"))
     links = cut_lineage(_links(sets, similarity))
-    if not links.isEmpty():
-        classes = cut_lineage(classes.join(_link_components(links), "node", "left"))
-    else:
-        classes = classes.withColumn("component", F.lit(None).cast("long"))
+    classes = cut_lineage(classes.join(_link_components(links), "node", "left"))
     groups = classes.select("set_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return described.join(groups, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
