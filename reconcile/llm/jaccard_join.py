@@ -22,7 +22,6 @@ columns are ignored.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,10 +65,9 @@ def _cut(length: int, fragments: int):
     common one costs a fragment one entry for each task, not one for each document.
     """
     names = ["fragment", "part", "sets", "counts", "known", "ngrams", "shared"]
-    parts = itertools.count()
 
-    def flush(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        part_id = (TaskContext.get().partitionId() << 32) + next(parts)
+    def flush(sets: dict[int, np.ndarray], part: int) -> pa.RecordBatch:
+        part_id = (TaskContext.get().partitionId() << 32) + part
         ids = np.fromiter(sets, np.uint64, len(sets))
         hashes = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(ids)), [len(s) for s in sets.values()])
@@ -81,7 +79,7 @@ def _cut(length: int, fragments: int):
         bounds = np.searchsorted(_fragment_of(hashes, fragments), np.arange(fragments + 1))
         rows = []
         for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            part, whose, known = hashes[a:b].astype(np.uint32), owner[a:b], several[a:b]
+            low, whose, known = hashes[a:b].astype(np.uint32), owner[a:b], several[a:b]
             by_set = np.argsort(whose[~known], kind="stable")
             present = np.unique(whose)
             rows.append(
@@ -91,25 +89,25 @@ def _cut(length: int, fragments: int):
                     ids[present].tobytes(),
                     np.bincount(whose[~known], minlength=len(ids))[present].astype(np.int32).tobytes(),
                     np.bincount(whose[known], minlength=len(ids))[present].astype(np.int32).tobytes(),
-                    part[~known][by_set].tobytes(),
-                    part[known & ~again[a:b]].tobytes(),
+                    low[~known][by_set].tobytes(),
+                    low[known & ~again[a:b]].tobytes(),
                 )
             )
         kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, size = {}, 0
+        sets, size, part = {}, 0, 0
         for batch in batches:
             for found in shingle_sets(batch["text"], length):
                 if len(found) and (key := int(set_id(found))) not in sets:
                     sets[key] = found
                     size += len(found)
                     if size >= FLUSH_NGRAMS:
-                        yield flush(sets)
-                        sets, size = {}, 0
+                        yield flush(sets, part)
+                        sets, size, part = {}, 0, part + 1
         if sets:
-            yield flush(sets)
+            yield flush(sets, part)
 
     return cut
 
