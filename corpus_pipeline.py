@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reconcile.llm import bpe, decontaminate, jaccard_join, line_dedup, toxicity
 from reconcile.llm.jobs import held_out, read_tokenizer
-from reconcile.llm.storage import shared_folder
+from reconcile.session import shared_folder
 from reconcile.sources.tables import read_table
 
 

@@ -16,7 +16,7 @@ _WS = "[\\s\\u00A0]"
 WHITE_SPACE_CHARS = " \t\n\u000b\f\r\u00a0"
 
 # A plain decimal numeral: optional sign, digits, at most one point, nothing else.
-PLAIN_DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -119,55 +119,20 @@ def hashed_row_diff(
     return both.where(~same).select(key)
 
 
-# Counters per Misra-Gries summary; each estimate is at most total / (counters + 1) low.
-HEAVY_COUNTERS = 2000
+# Policies that the frequent-items sketch tracks; its estimates are then within 0.1% of the total.
+HEAVY_TRACKED = 10_000
 
 
-def misra_gries(items: DataFrame, item: str, weight: str, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Weighted heavy-hitter summary (Misra-Gries) of `items`, with memory bounded by `counters`.
-
-    Every task folds its Arrow batches into at most `counters` counters: batch weights are
-    added, and whenever more than `counters` items are held, the (counters+1)-th largest
-    count is subtracted from all and non-positive counters are dropped. The per-task
-    summaries are summed by item with an ordinary aggregate and reduced once more the same
-    way. Returns (item, est) where true - total/(counters+1) <= est <= true for every item,
-    and items missing from the result have true weight at most total/(counters+1).
-    """
-    import pandas as pd
-
-    def fold(batches):
-        held: dict = {}
-        for pdf in batches:
-            for key, w in pdf.groupby(item, sort=False)[weight].sum().items():
-                held[key] = held.get(key, 0) + int(w)
-            if len(held) > counters:
-                cut = sorted(held.values(), reverse=True)[counters]
-                held = {k: v - cut for k, v in held.items() if v > cut}
-        yield pd.DataFrame({item: list(held.keys()), "__w": pd.Series(list(held.values()), dtype="int64")})
-
-    item_type = items.schema[item].dataType.simpleString()
-    partial = items.select(item, weight).where(F.col(weight) > 0).mapInPandas(fold, f"{item} {item_type}, __w long")
-    merged = partial.groupBy(item).agg(F.sum("__w").alias("__w"))
-    top = merged.orderBy(F.desc("__w")).limit(counters + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > counters, F.min("__w")).otherwise(F.lit(0))).scalar()
-    return merged.select(item, (F.col("__w") - cut).alias("est")).where(F.col("est") > 0)
-
-
-def heavy_policies(
-    report: DataFrame, columns: Sequence[str], share: float = 0.01, policy_column: str = "plcy_nb",
-    counters: int = HEAVY_COUNTERS,
-) -> DataFrame:
+def heavy_policies(report: DataFrame, columns: Sequence[str], share: float = 0.01, policy_column: str = "plcy_nb") -> DataFrame:
     """Policies carrying at least `share` of all mismatched cells, with estimated cell counts.
 
-    Weights are summarised with `misra_gries`, so no task holds more than `counters`
-    policies. A policy is reported when its estimate reaches share·W − W/(counters+1):
-    every policy with weight ≥ share·W is reported, and with counters ≥ 1000 none below
-    (share − 0.001)·W is; each estimate is within W/(counters+1) of the true weight.
+    One aggregate over the mismatched cells gives both their number and Spark's frequent-items
+    sketch, whose size is fixed. Estimates are never low, so no heavy policy is missed.
     """
-    weights = report.select(
-        qcol(policy_column).getField("x").alias(policy_column), mismatch_count(columns).cast("long").alias("__w")
+    weights = report.select(qcol(policy_column).getField("x").alias("__p"), mismatch_count(columns).cast("int").alias("__w"))
+    cells = weights.where("__w > 0").select("__p", F.explode(F.sequence(F.lit(1), F.col("__w"))))
+    most = int(1 / share) + 1
+    found = cells.agg(F.count(F.lit(1)).alias("__total"), F.expr(f"approx_top_k(__p, {most}, {HEAVY_TRACKED})").alias("__top"))
+    return found.select("__total", F.inline("__top").alias("__item", "__count")).where(F.col("__count") >= share * F.col("__total")).select(
+        F.col("__item").alias(policy_column), F.col("__count").cast("double").alias("est_cells")
     )
-    total = weights.agg(F.sum("__w")).scalar()
-    summary = misra_gries(weights, policy_column, "__w", counters)
-    threshold = F.lit(share) * total - total / F.lit(float(counters + 1))
-    return summary.where(F.col("est") >= threshold).select(policy_column, F.col("est").cast("double").alias("est_cells"))

@@ -101,20 +101,15 @@ def merge_changes(
     return apply_changes(base, last_change_per_key(changes, columns, as_of), columns, key)
 
 
-def row_history(changes: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+def row_history(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One validity interval per distinct change: valid_from, valid_to (next change) and is_current.
 
-    The changes are range-partitioned on (rowkey, changed_at, change_id), so even a key
-    holding a large share of all changes is spread over several ordered partitions.
-    `lead` then runs within each (key, partition) segment, and the last change of a
-    segment takes its successor from the first change of the key's next segment, found
-    in a table of one row per segment. No task ever holds all changes of a key.
+    A key's changes are ordered within each day. The last change of a day takes its successor
+    from the first change of the key's next day with changes, found in a table of one row per
+    key and day. So no task ever holds all changes of a busy key, and the segments depend on
+    the rows alone.
     """
-    d = dedup_changes(changes)
-    order = ["rowkey", "changed_at", "change_id"]
-    spread = (d.repartitionByRange(partitions, *order) if partitions else d.repartitionByRange(*order)).withColumn(
-        "__part", F.spark_partition_id()
-    )
+    spread = dedup_changes(changes).withColumn("__part", F.to_date("changed_at"))
     local = Window.partitionBy("rowkey", "__part").orderBy("changed_at", "change_id")
     with_local = spread.select(
         "*",

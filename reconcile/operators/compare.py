@@ -82,58 +82,17 @@ def _side(
     return out
 
 
-def _repeated_key_failure(side: DataFrame, keys: list[str], key_prefix: str, side_name: str) -> DataFrame:
-    """Rows that make the action fail naming a repeated key; no rows when keys are unique.
+def _refuse_repeated_keys(side: DataFrame, keys: list[str], key_prefix: str, side_name: str) -> None:
+    """Stop with the name of a repeated key, if there is one.
 
     Rows per key come from a partially aggregated count, so a key holding a large share of
     the rows is pre-counted in every task instead of being gathered in one.
     """
     key_cols = [f"{key_prefix}{i}" for i in range(len(keys))]
-    counts = side.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__rows"))
-    message = F.concat(
-        F.lit(f"key repeats on the {side_name} side: "),
-        F.to_json(F.struct(*[F.col(k).alias(keys[i]) for i, k in enumerate(key_cols)])),
-    )
-    # A filter condition is never pruned away, so the check runs under any projection.
-    failing = F.when(F.col("__rows") > 1, F.raise_error(message))
-    return counts.where(failing.isNotNull()).select(F.lit(1).alias("__failure"))
-
-
-# Most hot keys whose list is shipped to every task; beyond it the list is joined by shuffle.
-HOT_KEY_BROADCAST_LIMIT = 100_000
-
-
-def _salted_join(lp: DataFrame, rp: DataFrame, lkeys: list[str], rkeys: list[str], hot_key_rows: int, salts: int) -> DataFrame:
-    """Inner join of two projected sides with keys of at least `hot_key_rows` left rows salted.
-
-    Hot keys are found with a partially aggregated count of the left keys. Rows of cold
-    keys join as usual; each hot left row is sent to one of `salts` buckets by a hash of
-    its contents, and every right row of a hot key is copied into all buckets, so a hot
-    key's pairs are produced by `salts` tasks instead of one. The hot-key list is
-    broadcast only after counting it proves it small.
-    """
-    hot = (
-        lp.groupBy(*lkeys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_key_rows)
-        .select(*[F.col(k).alias(f"__hot{i}") for i, k in enumerate(lkeys)])
-    )
-    hot_count = hot.count()
-
-    def cond(side_keys: list[str]):
-        return reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__hot{i}") for i, k in enumerate(side_keys)])
-
-    on = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lkeys, rkeys)])
-    if hot_count == 0:
-        return lp.join(rp, on, "inner")
-    hot_keys = F.broadcast(hot) if hot_count <= HOT_KEY_BROADCAST_LIMIT else hot
-    cold = lp.join(hot_keys, cond(lkeys), "left_anti").join(rp.join(hot_keys, cond(rkeys), "left_anti"), on, "inner")
-    hot_left = lp.join(hot_keys, cond(lkeys), "left_semi").withColumn(
-        "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in lp.columns]), F.lit(salts))
-    )
-    hot_right = rp.join(hot_keys, cond(rkeys), "left_semi").withColumn(
-        "__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-    )
-    hot_pairs = hot_left.join(hot_right, on & (hot_left["__salt"] == hot_right["__salt"]), "inner").drop("__salt")
-    return cold.unionByName(hot_pairs)
+    repeated = side.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 1)
+    named = F.to_json(F.struct(*[F.col(k).alias(keys[i]) for i, k in enumerate(key_cols)]))
+    for row in repeated.select(named).take(1):
+        raise ValueError(f"key repeats on the {side_name} side: {row[0]}")
 
 
 def align(
@@ -147,8 +106,6 @@ def align(
     key_normalizer: Callable[[Column], Column] | None = None,
     carry_left: Sequence[str] = (),
     strategy: str | None = None,
-    hot_key_rows: int | None = None,
-    salts: int = 64,
 ) -> DataFrame:
     """Inner equi-join of two tables on `key`, one key column in the result.
 
@@ -160,12 +117,10 @@ def align(
     replaced by the token before the join, so null keys pair with each other and with
     the token text. With `null_token=None` native types are kept and keys pair null-safely.
     `key_normalizer` rewrites each key column before filling, for instance to trim it.
-    `on_duplicate="error"` makes the action fail on the first repeated key.
+    `on_duplicate="error"` checks both sides first and fails naming a repeated key, so no row of such a report is ever returned.
     `carry_left` names left columns passed through unchanged, first in the result.
     `strategy` is an optional join hint such as "merge" (sort-merge) or "broadcast";
     without it Spark and adaptive execution choose from the sizes they measure.
-    `hot_key_rows` salts keys with at least that many left rows over `salts` tasks (text
-    keys only), for skew below the size at which adaptive execution splits partitions.
     """
     keys = as_list(key)
     if columns is None:
@@ -187,25 +142,16 @@ def align(
     ]
     if strategy:
         lp = lp.hint(strategy)
-    if hot_key_rows is not None and null_token is not None:
-        joined = _salted_join(
-            lp, rp, [f"__lk{i}" for i in range(len(keys))], [f"__rk{i}" for i in range(len(keys))], hot_key_rows, salts
-        )
-    else:
-        joined = lp.join(rp, reduce(lambda a, b: a & b, cond), "inner")
-    pairs = joined.select(
+    if on_duplicate == "error":
+        _refuse_repeated_keys(lp, keys, "__lk", "left")
+        _refuse_repeated_keys(rp, keys, "__rk", "right")
+    joined = lp.join(rp, reduce(lambda a, b: a & b, cond), "inner")
+    return joined.select(
         *[qcol(c) for c in carry_left],
         *[F.col(f"__lk{i}").alias(k) for i, k in enumerate(keys)],
         *[qcol(c + suffixes[0]) for c in columns],
         *[qcol(c + suffixes[1]) for c in columns],
     )
-    if on_duplicate == "error":
-        failures = _repeated_key_failure(lp, keys, "__lk", "left").unionByName(
-            _repeated_key_failure(rp, keys, "__rk", "right")
-        )
-        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in pairs.schema.fields]
-        pairs = pairs.unionByName(failures.select(*filler))
-    return pairs
 
 
 def equal_flag(x: Column, y: Column, data_type=None) -> Column:
@@ -299,8 +245,6 @@ def diff_tables(
     key_normalizer: Callable[[Column], Column] | None = None,
     carry_left: Sequence[str] = (),
     strategy: str | None = None,
-    hot_key_rows: int | None = None,
-    salts: int = 64,
 ) -> DataFrame:
     """Side-by-side report of two tables: one row per pair of rows with equal key.
 
@@ -313,7 +257,7 @@ def diff_tables(
         key_set = {k.lower() for k in keys} | {c.lower() for c in carry_left}
         columns = [c for c in left.columns if c.lower() not in key_set]
     pairs = align(
-        left, right, keys, columns, null_token, suffixes, on_duplicate, key_normalizer, carry_left, strategy, hot_key_rows, salts
+        left, right, keys, columns, null_token, suffixes, on_duplicate, key_normalizer, carry_left, strategy
     )
     return with_match_flags(pairs, keys, columns, layout, suffixes, carry_left)
 

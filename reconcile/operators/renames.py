@@ -20,7 +20,7 @@ def latest_renames(renames: DataFrame) -> DataFrame:
     return renames.groupBy("old_rowkey").agg(best.alias("__r")).select("old_rowkey", F.col("__r.new_rowkey").alias("new_rowkey"))
 
 
-def resolve_renames(renames: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_renames(renames: DataFrame) -> DataFrame:
     """Follow every old key's renames to its final key: old_rowkey, final_rowkey, hops.
 
     Pointer jumping: each round replaces a key's pointer by its pointer's pointer, doubling
@@ -39,9 +39,7 @@ def resolve_renames(renames: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = cut_lineage(state)
     resolved = state.where("done").count()
     total = state.count()
-    for _ in range(max_rounds):
-        if resolved == total:
-            break
+    while resolved < total:
         nxt = state.select(
             F.col("key").alias("__k"), F.col("ptr").alias("__p"), F.col("hops").alias("__h"), F.col("done").alias("__d")
         )

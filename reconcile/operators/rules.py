@@ -48,7 +48,7 @@ def lenient_flag(x: Column, y: Column, kind: str) -> Column:
 
 
 _WS_SQL = "' \\t\\n\\u000B\\u000C\\r\\u00A0'"
-_PLAIN_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+_PLAIN_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\\\z'"
 
 
 def _staged_forms(df: DataFrame, value_cols: list[str], kinds: list[str], tag: str) -> DataFrame:

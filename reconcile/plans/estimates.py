@@ -49,7 +49,7 @@ def approx_heavy_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest verdict per reviewed cell among the labels that are not held out."""
     labels = read_table(spark, data_dir, LABELS_TABLE)
-    return quality.latest_labels(labels.where(F.col("label_id") % HOLDOUT_MODULUS != 0))
+    return quality.latest_labels(labels).where(F.col("label_id") % HOLDOUT_MODULUS != 0)
 
 
 def mismatch_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:

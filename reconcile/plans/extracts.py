@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reconcile.columns import KEY, NULL_TOKEN, POLICY_COLUMNS
 from reconcile.operators import compare, prepare
 from reconcile.plans import sqltext
+from reconcile.session import shared_folder
 from reconcile.sources.tables import read_table
 
 LEFT_TABLE = "policy_extract_left"
@@ -27,9 +28,6 @@ OUTPUT_PARTITIONS = 1000
 # report is always a shuffled sort-merge join on the key; broadcasting a whole extract
 # would copy it to every executor. Adaptive execution still splits skewed key partitions.
 EXTRACT_JOIN = "merge"
-# Left rows a key must hold to be salted over several join tasks (see `compare.align`).
-# Such a key would otherwise be joined by one task however large it grows.
-HOT_KEY_ROWS = 1_000_000
 
 
 _TEXT_COLUMNS = ["rowkey"] + POLICY_COLUMNS + ["src_system", "last_modified", "remarks"]
@@ -66,13 +64,13 @@ def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def policy_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side report of the two extracts: per compared column left, right and a flag."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN, hot_key_rows=HOT_KEY_ROWS)
+    return compare.diff_tables(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
 
 
 def policy_extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned pairs (key, 25 left values, 25 right values), null-filled."""
     left, right = extracts(spark, data_dir)
-    return compare.align(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN, hot_key_rows=HOT_KEY_ROWS)
+    return compare.align(left, right, KEY, POLICY_COLUMNS, strategy=EXTRACT_JOIN)
 
 
 def strict_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def strict_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic diff: every non-key column of the left extract, right bound by name."""
     left, right = extracts(spark, data_dir)
-    return compare.diff_tables(left, right, KEY, strategy=EXTRACT_JOIN, hot_key_rows=HOT_KEY_ROWS)
+    return compare.diff_tables(left, right, KEY, strategy=EXTRACT_JOIN)
 
 
 def null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +92,16 @@ def null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null-filled right extract, stored on executor disk for reuse by several reports."""
+    """The null-filled right extract, filled once and stored while two tables are written from it.
+
+    The tables are the filled rows, which are returned, and the number of rows of each key.
+    """
     _, right = extracts(spark, data_dir)
-    return prepare.persist_input(prepare.fill_nulls(right, NULL_TOKEN))
+    root = shared_folder(spark, "filled-extract")
+    with prepare.persisted(prepare.fill_nulls(right, NULL_TOKEN)) as stored:
+        stored.write.parquet(f"{root}/rows")
+        stored.groupBy(KEY).count().write.parquet(f"{root}/keys")
+    return spark.read.parquet(f"{root}/rows")
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reconcile.columns import KEY, POLICY_COLUMNS
 from reconcile.operators import changes, matching, renames
 from reconcile.plans.extracts import extracts
+from reconcile.session import shared_folder
 from reconcile.sources.tables import read_table
 
 CHANGES_TABLE = "policy_changes"
@@ -125,6 +126,11 @@ def write_table_version(df: DataFrame, table_path: str, version: int) -> str:
     return path
 
 
+def publish_merged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the right table with its change feed applied as a new version, and return that version."""
+    return spark.read.parquet(write_table_version(merge_policy_changes(spark, data_dir), shared_folder(spark, "right-table"), 1))
+
+
 def right_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validity interval per change of each right-side key."""
     return changes.row_history(change_feed(spark, data_dir), POLICY_COLUMNS)

@@ -9,6 +9,7 @@ from reconcile.columns import KEY, LEFT, POLICY_COLUMNS, RIGHT
 from reconcile.operators import quality
 from reconcile.plans.config import column_kinds
 from reconcile.plans.extracts import extracts
+from reconcile.session import shared_folder
 from reconcile.sources.tables import read_table
 
 NUMERIC_KINDS = ("amount", "count")
@@ -94,9 +95,10 @@ def checked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows quarantined for a missing or repeated key or an unreadable amount, with reasons."""
-    _, quarantined = quality.split_validated(checked_extracts(spark, data_dir))
-    return quarantined.select("side", KEY, "plcy_nb", "reasons")
+    """Write the clean and the quarantined rows of both extracts; return the quarantine with its reasons."""
+    root = shared_folder(spark, "extract-validation")
+    write_validated(spark, data_dir, f"{root}/validated", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("side", KEY, "plcy_nb", "reasons")
 
 
 def write_validated(spark: SparkSession, data_dir: str, validated_path: str, quarantine_path: str) -> None:

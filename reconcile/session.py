@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,29 +16,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; fails when the session names none."""
-    found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError("this job needs a shared folder in spark.checkpoint.dir")
+    """The shared checkpoint folder; where the session names none, one in its warehouse folder."""
+    found = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(found)
     return found
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path that every executor can reach."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` so later iterations do not replay its whole history.
+    """Checkpoint `df` in the shared folder, so later steps don't replay its whole history.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when the session names one,
-    which survives the loss of executors. Without one the frame is only stored, and a
-    lost block is recomputed from its (short) lineage.
+    The copy survives the loss of executors.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        require_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # Session settings the library's plans are designed around. Adaptive execution re-plans

@@ -24,8 +24,6 @@ from reconcile.operators.prepare import qcol
 
 _EPOCH = dt.datetime(1970, 1, 1)
 BATCH = "batch_id"
-# Largest number of touched keys a refresh batch broadcasts to the tasks scanning the left side.
-BROADCAST_KEYS = 1_000_000
 
 
 def change_schema(columns: Sequence[str]) -> str:
@@ -183,10 +181,6 @@ def start_report_refresh(
         _write_batch(batch, f"{report_root}/touched", batch_id)
         latest_now = spark.read.parquet(f"{report_root}/touched/{BATCH}={batch_id}")
         touched = latest_now.select(F.col("rowkey").alias("__touched")).distinct()
-        # The touched keys are shipped to every task only when the batch proves small;
-        # otherwise both sides are shuffled on the key like any join.
-        if touched.count() <= BROADCAST_KEYS:
-            touched = F.broadcast(touched)
         right_rows = _right_rows_for(latest_now, base_right, columns, key, null_token)
         left_rows = left.join(touched, F.coalesce(qcol(key), F.lit(null_token)) == F.col("__touched"), "left_semi")
         patch = compare.diff_tables(left_rows, right_rows, key, columns, null_token=null_token)

@@ -220,7 +220,7 @@ def test_strict_mode_checks_under_any_action(spark):
     left = spark.createDataFrame([("d", "1"), ("d", "2"), ("e", "1")], schema)
     right = spark.createDataFrame([("d", "1"), ("e", "1")], schema)
     with pytest.raises(Exception, match="key repeats on the left side"):
-        compare.diff_tables(left, right, "rowkey", ["a"], on_duplicate="error").count()
+        compare.diff_tables(left, right, "rowkey", ["a"], on_duplicate="error").where("rowkey = 'e'").take(1)
     with pytest.raises(Exception, match="key repeats on the right side"):
         compare.diff_tables(right, left, "rowkey", ["a"], on_duplicate="error").count()
     unique = spark.createDataFrame([("d", "1"), ("e", "2")], schema)
@@ -229,14 +229,22 @@ def test_strict_mode_checks_under_any_action(spark):
     assert sorted((r["rowkey"], r["a"]["matched"]) for r in out.collect()) == [("d", 1), ("e", 0)]
 
 
-def test_salted_hot_keys_give_the_same_report(spark):
-    # Made-up rows: one key holds most left rows and several right rows; nulls fill to NULL.
-    left = [("hot", str(i % 7)) for i in range(300)] + [("c1", "1"), (None, "2"), ("c2", "x")]
-    right = [("hot", str(i)) for i in range(5)] + [("c1", "1"), ("NULL", "2"), ("c3", "y")]
-    l, r = spark.createDataFrame(left, KV), spark.createDataFrame(right, KV)
-    plain = compare.diff_tables(l, r, "rowkey", ["v"])
-    salted = compare.diff_tables(l, r, "rowkey", ["v"], hot_key_rows=100, salts=8)
-    assert salted.count() == 300 * 5 + 2
-    assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
-    untouched = compare.diff_tables(l, r, "rowkey", ["v"], hot_key_rows=10_000)
-    assert sorted(map(str, untouched.collect())) == sorted(map(str, plain.collect()))
+def test_hot_key_is_split_over_join_tasks(spark):
+    # Made-up rows: one key holds nearly all left rows.
+    left = spark.range(200_000).selectExpr("if(id % 50 = 0, cast(id as string), 'hot') rowkey", "cast(id as string) v")
+    right = spark.range(200_000).selectExpr("if(id = 1, 'hot', cast(id as string)) rowkey", "cast(id as string) v")
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        report = compare.diff_tables(left.repartition(8), right, "rowkey", ["v"], strategy="merge")
+        assert len(report.collect()) == 200_000
+        assert "skew=true" in report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

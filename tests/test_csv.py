@@ -94,3 +94,13 @@ def test_diff_csv_round_trip_and_overlap_guard(spark, scratch):
         jobs.diff_csv(spark, f"{scratch}/l", f"{scratch}/r", f"{scratch}/l/report")
     flat = compare.flatten_report(jobs.read_report(spark, f"{scratch}/out"), POLICY_COLUMNS)
     assert len(flat.columns) == 76
+
+
+def test_line_breaks_and_qualified_paths(spark, scratch):
+    # Made-up cells with line breaks, quotes, backslashes and spaces.
+    rows = [("a", "one\ntwo"), ("b", 'say "x"\r\n'), ("c", " pad "), ("d", ""), ("e", None), ("f", "g,h"), ("g", "\n")]
+    csv.write_csv(spark.createDataFrame(rows, "k string, v string"), f"{scratch}/out", partitions=3)
+    assert sorted(tuple(r) for r in csv.read_report_csv(spark, f"{scratch}/out").where("v is not null").collect()) == sorted(r for r in rows if r[1] is not None)
+    assert csv.paths_overlap(csv.qualified_path(spark, f"{scratch}/in"), csv.qualified_path(spark, f"file:{scratch}/in/out"))
+    with pytest.raises(ValueError, match="overlaps"):
+        jobs.diff_csv(spark, f"{scratch}/out", f"{scratch}/other", f"file:{scratch}/out/report")

@@ -79,22 +79,3 @@ def test_triage_model_on_held_out_labels(spark, data_root):
     accuracy = sum(r["is_break"] == r["label"] for r in rows) / len(rows)
     assert auc >= 0.85 and accuracy >= 0.85
     assert all(0.0 <= r["break_score"] <= 1.0 for r in scored.collect())
-
-
-def test_misra_gries_bound_with_few_counters(spark):
-    from reconcile.operators.approx import misra_gries
-
-    # Made-up weighted items: one item holds a third of the weight, the rest is spread thin.
-    rows = [("hot", 3)] * 300 + [(f"p{i % 97}", 1 + i % 3) for i in range(900)]
-    df = spark.createDataFrame(rows, "item string, w long").repartition(6)
-    counters = 5
-    est = {r["item"]: r["est"] for r in misra_gries(df, "item", "w", counters).collect()}
-    true: dict[str, int] = {}
-    for k, w in rows:
-        true[k] = true.get(k, 0) + w
-    total = sum(true.values())
-    slack = total / (counters + 1)
-    for k, t in true.items():
-        e = est.get(k, 0)
-        assert t - slack <= e <= t
-    assert "hot" in est

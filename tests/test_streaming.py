@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from reconcile.columns import EXTRACT_COLUMNS, POLICY_COLUMNS
@@ -136,7 +137,7 @@ def test_row_history_splits_a_hot_key_across_partitions(spark):
     rows = [change(i, "hot", "U", T0 + dt.timedelta(minutes=i // 2), T0, str(i)) for i in range(400)]
     rows += [change(1000 + i, f"k{i % 7}", "U", T0 + dt.timedelta(hours=i), T0) for i in range(30)]
     df = spark.createDataFrame(rows, streams.change_schema(POLICY_COLUMNS))
-    got = batch_changes.row_history(df, POLICY_COLUMNS, partitions=12)
+    got = batch_changes.row_history(df, POLICY_COLUMNS)
     assert got.select("rowkey").where("rowkey = 'hot'").rdd.getNumPartitions() >= 1
     by_id = {r["change_id"]: r for r in got.collect()}
     per_key: dict[str, list] = {}
@@ -148,3 +149,33 @@ def test_row_history_splits_a_hot_key_across_partitions(spark):
             r = by_id[cid]
             nxt = items[i + 1][0] if i + 1 < len(items) else None
             assert (r["valid_from"], r["valid_to"], r["is_current"]) == (at, nxt, i + 1 == len(items)), (key, cid)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_file_delivered_in_parts_lands_once(spark, scratch, order):
+    # Made-up lines of one file, in three parts; the last part repeats a line.
+    name = "landing/left/2026-06-30/batch00-001.csv"
+    parts = [[(name, 1, "rowkey,plcy_nb"), (name, 2, "a,1")], [(name, 3, "b,2"), (name, 4, 'c,"3')], [(name, 5, "d,4"), (name, 3, "b,2")]]
+    for k in order:
+        spark.createDataFrame(parts[k], ingest.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        ingest.start_ingest(
+            spark, f"{scratch}/source", f"{scratch}/landing", f"{scratch}/quarantine", f"{scratch}/checkpoint", ["rowkey", "plcy_nb"]
+        ).awaitTermination()
+    assert sorted((r.line_no, r.rowkey, r.plcy_nb) for r in ingest.landed_rows(spark, f"{scratch}/landing").collect()) == [
+        (2, "a", "1"), (3, "b", "2"), (5, "d", "4")
+    ]
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [4]
+
+
+def test_history_of_a_busy_key_equals_one_window(spark):
+    # Made-up changes: one key holds half of 400,000 changes over 200 days.
+    names = ", ".join(f"cast(id as string) {c}" for c in POLICY_COLUMNS)
+    feed = spark.range(400_000).selectExpr(
+        "id change_id", "if(id % 2 = 0, 'hot', concat('k', id % 5000)) rowkey", "'U' op",
+        "timestamp_seconds(1767225600 + pmod(xxhash64(id), 17280000))::timestamp_ntz changed_at",
+        "timestamp_seconds(1800000000)::timestamp_ntz loaded_at", names.split(", ")[0], *names.split(", ")[1:],
+    )
+    got = batch_changes.row_history(feed, POLICY_COLUMNS).select("change_id", "valid_to", "is_current")
+    nxt = "lead(changed_at) over (partition by rowkey order by changed_at, change_id)"
+    want = feed.selectExpr("change_id", f"{nxt} valid_to", f"{nxt} is null is_current")
+    assert got.exceptAll(want).isEmpty() and got.count() == 400_000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reconcile.plans import feed, hygiene
+from reconcile.plans import extracts, feed, hygiene
 
 
 def test_validated_and_quarantined_rows_partition_the_extracts(spark, data_root, scratch):
@@ -27,3 +27,12 @@ def test_right_table_versions_are_reproducible(spark, data_root, scratch):
     a = sorted(map(tuple, spark.read.parquet(first).collect()), key=str)
     b = sorted(map(tuple, merged.collect()), key=str)
     assert a == b
+
+
+def test_jobs_return_what_they_wrote(spark, data_root):
+    d = f"{data_root}/odd"
+    merged = feed.merge_policy_changes(spark, d)
+    published = feed.publish_merged_changes(spark, d)
+    assert published.exceptAll(merged).isEmpty() and published.count() == merged.count()
+    filled = extracts.persist_input(spark, d)
+    assert filled.where("rowkey is null").isEmpty() and not spark._jsparkSession.sharedState().cacheManager().cachedData().nonEmpty()
