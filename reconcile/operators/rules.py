@@ -12,13 +12,15 @@ as equal). The join's output stage then only compares two prepared columns per c
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.columns import NULL_TOKEN
-from reconcile.functions.text import canonical_decimal, is_plain_decimal, strip_ws
-from reconcile.operators.prepare import qcol, resolve_name, sql_name
+from reconcile.functions.text import PLAIN_DECIMAL_PATTERN, canonical_decimal, is_plain_decimal, strip_ws
+from reconcile.operators import compare
+from reconcile.operators.prepare import qcol, resolve_name, sql_name, sql_text
 
 NUMERIC_KINDS = ("amount", "count")
 TEXT_KINDS = ("code", "id")
@@ -128,3 +130,65 @@ def rule_based_diff(
         for i, c in enumerate(kinds)
     ]
     return joined.selectExpr(f"`__kl` AS {sql_name(key)}", *cells)
+
+
+def current_row_differences(left: DataFrame, right: DataFrame, kinds: Mapping[str, str], key: str = "rowkey") -> DataFrame:
+    """Every real difference between two tables that have one row for each non-null key.
+
+    For a key on both sides, one row per column whose values don't agree under the rule for its
+    kind; for a key on one side, one row that names the key column. Output: key, presence
+    (both, left_only or right_only), column_name, left_value and right_value as stored.
+    """
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        raw = df.select(qcol(key).alias(f"__k{tag}"), *[qcol(c).alias(f"__v{tag}{i}") for i, c in enumerate(kinds)])
+        return _staged_forms(raw, [f"__v{tag}{i}" for i in range(len(kinds))], list(kinds.values()), tag)
+
+    joined = side(left, "l").join(side(right, "r"), F.col("__kl") == F.col("__kr"), "full_outer")
+    presence = F.when(F.col("__kr").isNull(), "left_only").when(F.col("__kl").isNull(), "right_only").otherwise("both")
+    cell = "named_struct('column_name', {}, 'left_value', {}, 'right_value', {}, 'found', {})".format
+    both = "__kl IS NOT NULL AND __kr IS NOT NULL"
+    cells = [cell(sql_text(key), "__kl", "__kr", f"NOT ({both})")]
+    cells += [cell(sql_text(c), f"__vl{i}", f"__vr{i}", f"{both} AND NOT (__nl{i} <=> __nr{i})") for i, c in enumerate(kinds)]
+    return (
+        joined.select(F.coalesce("__kl", "__kr").alias(key), presence.alias("presence"), F.expr(f"inline(array({', '.join(cells)}))"))
+        .where("found")
+        .drop("found")
+    )
+
+
+#: Longest text that counts as an amount in `tolerance_diff`, so that its arithmetic is exact.
+AMOUNT_CHARS = 15
+
+
+def tolerance_diff(
+    left: DataFrame,
+    right: DataFrame,
+    absolute: Mapping[str, Decimal],
+    relative: Mapping[str, Decimal],
+    columns: list[str],
+    key: str = "rowkey",
+    strategy: str | None = None,
+) -> DataFrame:
+    """Side-by-side report in which amounts also match when they are close enough.
+
+    Each column has a tolerance, either `absolute` or `relative` to the larger absolute value.
+    An amount is a plain decimal numeral of at most `AMOUNT_CHARS` characters; other texts
+    match only when equal. Decimals keep the arithmetic exact for tolerances of up to eight
+    decimals, so a difference of just the tolerance matches.
+    """
+    pairs = compare.align(left, right, key, columns, strategy=strategy)
+    pattern = sql_text(PLAIN_DECIMAL_PATTERN)
+
+    def amount(name: str, alias: str) -> str:
+        v = sql_name(name)
+        return f"CASE WHEN length({v}) <= {AMOUNT_CHARS} AND {v} RLIKE {pattern} THEN try_cast({v} AS DECIMAL(29,14)) END AS {alias}"
+
+    amounts = [amount(c + s, f"__{t}{i}") for i, c in enumerate(columns) for s, t in zip(compare.SUFFIXES, "xy", strict=True)]
+    cells = []
+    for i, c in enumerate(columns):
+        x, y = (sql_name(c + s) for s in compare.SUFFIXES)
+        limit = f"greatest(abs(__x{i}), abs(__y{i})) * {relative[c]:f}BD" if c in relative else f"{absolute[c]:f}BD"
+        matched = f"CAST({x} = {y} OR coalesce(abs(__x{i} - __y{i}) <= {limit}, false) AS INT)"
+        cells.append(f"named_struct('x', {x}, 'y', {y}, 'matched', {matched}) AS {sql_name(c)}")
+    return pairs.selectExpr("*", *amounts).selectExpr(sql_name(key), *cells)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "policy_extract_left", "policy_extract_right", "extract_lines", "extract_runs", "policy_changes",
-    "key_renames", "review_labels", "compare_columns", "orders", "lineitem",
+    "key_renames", "review_labels", "compare_columns", "premium_recalc", "orders", "lineitem",
 ]
 
 

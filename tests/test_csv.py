@@ -65,6 +65,16 @@ def test_read_csv_binds_each_file_by_its_header(spark, scratch):
     assert positional.columns == ["﻿ROWKEY", "V", "W"] or positional.columns == ["ROWKEY", "V", "W"]
 
 
+def test_positional_report_binds_by_the_first_header_and_trims(spark, scratch):
+    # Made-up extract files; b.csv swaps its columns, which binding by position doesn't notice.
+    write_text(f"{scratch}/l/a.csv", "\ufeffROWKEY,V,W\n1,a,x\n")
+    write_text(f"{scratch}/l/b.csv", "rowkey,w,v\n2,\" b, c \",y\n")
+    write_text(f"{scratch}/r/a.csv", "rowkey,v,w\n1,a ,x\n2,\" b, c \",\u00a0y\n")
+    jobs.diff_csv(spark, f"{scratch}/l", f"{scratch}/r", f"{scratch}/out", columns=["v", "w"], partitions=2, by_name=False, keep_spaces=False)
+    got = sorted((r["rowkey"], tuple(r["v"]), tuple(r["w"])) for r in jobs.read_report(spark, f"{scratch}/out", ["v", "w"]).collect())
+    assert got == [("1", ("a", "a", 0), ("x", "x", 1)), ("2", ("b, c", "b, c", 1), ("y", "\u00a0y", 0))]
+
+
 def test_write_csv_replaces_and_writes_headers(spark, scratch):
     out = f"{scratch}/report"
     rows = [(f"k{i}", " a ", "50/1,500", "") for i in range(30)]
