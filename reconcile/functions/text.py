@@ -75,6 +75,26 @@ def canonical_decimal(c: Column | str) -> Column:
     return F.when(is_plain_decimal(c), _canonical_text(c))
 
 
+def cents_and_rest(c: Column | str) -> tuple[Column, Column]:
+    """A plain decimal numeral as two decimals that add up to it: cut to two places, and the rest.
+
+    Numerals of up to 36 whole digits fit; places after the twentieth are rounded.
+    """
+    c = _col(c)
+    rest = F.regexp_extract(c, "[.][0-9]{2}([0-9]+)", 1)
+    signed = F.concat(F.when(c.startswith("-"), F.lit("-0.00")).otherwise(F.lit("0.00")), rest)
+    return F.regexp_extract(c, "^[+-]?[0-9]*[.]?[0-9]{0,2}", 0).cast("decimal(38,2)"), signed.cast("decimal(38,20)")
+
+
+def rounded_to_cents(cents: Column, rest: Column) -> Column:
+    """The sum of both parts rounded to two places, halves away from zero, with 36 whole digits."""
+    whole = F.floor(rest * 100).cast("decimal(38,0)")
+    over = rest * 100 - whole
+    down = cents + (whole / 100).cast("decimal(38,2)")
+    up = (over > F.lit(0.5).cast("decimal(2,1)")) | ((over == F.lit(0.5).cast("decimal(2,1)")) & (down >= 0))
+    return (down + F.when(up, F.expr("0.01BD")).otherwise(F.expr("0.00BD"))).cast("decimal(38,2)")
+
+
 def timestamp_sort_key(c: Column | str) -> Column:
     """Sortable form of a `yyyy-MM-dd HH:mm:ss` text with a `T` or a space before the time.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.columns import NULL_TOKEN
-from reconcile.functions.text import is_plain_decimal
+from reconcile.functions.text import cents_and_rest, is_plain_decimal
 from reconcile.operators import compare
 from reconcile.operators.prepare import qcol, resolve_name
 from reconcile.operators.summaries import mismatch_count
@@ -39,8 +39,10 @@ def amount_delta_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of right − left for pairs where both values are plain numerals."""
     x, y = qcol(column).getField("x"), qcol(column).getField("y")
-    deltas = report.where(is_plain_decimal(x) & is_plain_decimal(y)).select(
-        (y.cast("decimal(38,10)") - x.cast("decimal(38,10)")).cast("double").alias("delta")
+    both = is_plain_decimal(x) & is_plain_decimal(y)
+    (x_cents, x_rest), (y_cents, y_rest) = (cents_and_rest(F.when(both, v)) for v in (x, y))
+    deltas = report.where(both).select(
+        F.round((y_cents - x_cents).cast("double") + (y_rest - x_rest).cast("double"), 10).alias("delta")
     )
     qs = [float(q) for q in quantiles]
     est = deltas.agg(F.percentile_approx("delta", qs, QUANTILE_ACCURACY).alias("__v"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconcile.functions.text import is_plain_decimal, strip_ws, timestamp_sort_key
+from reconcile.functions.text import cents_and_rest, is_plain_decimal, rounded_to_cents, strip_ws, timestamp_sort_key
 from reconcile.operators.prepare import qcol, resolve_name
 
 # Reasons a row is quarantined by `validate_extract`.
@@ -96,12 +96,15 @@ def split_validated(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def premium_totals(df: DataFrame, amount_column: str, group_column: str = "plcy_nb") -> DataFrame:
-    """Per non-null group: rows and the exact sum of the readable (plain decimal) amounts."""
+    """Per non-null group: rows, and the exact sum of the readable (plain decimal) amounts.
+
+    The sum comes in two parts, `cents` and `rest`, so that large amounts keep all their digits.
+    """
     g = qcol(resolve_name(df, group_column))
     v = qcol(resolve_name(df, amount_column))
-    readable = F.when(is_plain_decimal(v), v.cast("decimal(38,10)"))
+    cents, rest = cents_and_rest(F.when(is_plain_decimal(v), v))
     return df.where(g.isNotNull()).groupBy(g.alias(group_column)).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(readable).alias("total")
+        F.count(F.lit(1)).alias("rows"), F.sum(cents).alias("cents"), F.sum(rest).alias("rest")
     )
 
 
@@ -109,21 +112,16 @@ def premium_totals_diff(
     left: DataFrame, right: DataFrame, amount_column: str = "all_cov_term_prem", group_column: str = "plcy_nb"
 ) -> DataFrame:
     """Compare per-policy premium totals of two extracts; delta = right − left."""
-    lt = premium_totals(left, amount_column, group_column).select(
-        group_column, F.col("rows").alias("left_rows"), F.col("total").alias("left_total")
-    )
-    rt = premium_totals(right, amount_column, group_column).select(
-        group_column, F.col("rows").alias("right_rows"), F.col("total").alias("right_total")
-    )
-    both = lt.join(rt, group_column, "full_outer")
-    money = "decimal(38,2)"
-    return both.select(
+    lt = premium_totals(left, amount_column, group_column).alias("l")
+    rt = premium_totals(right, amount_column, group_column).alias("r")
+    parts = [F.col(f"{side}.{part}") for side in "lr" for part in ("cents", "rest")]
+    return lt.join(rt, group_column, "full_outer").select(
         group_column,
-        F.coalesce("left_rows", F.lit(0)).cast("long").alias("left_rows"),
-        F.coalesce("right_rows", F.lit(0)).cast("long").alias("right_rows"),
-        F.col("left_total").cast(money).alias("left_total"),
-        F.col("right_total").cast(money).alias("right_total"),
-        (F.col("right_total") - F.col("left_total")).cast(money).alias("delta"),
+        F.coalesce("l.rows", F.lit(0)).cast("long").alias("left_rows"),
+        F.coalesce("r.rows", F.lit(0)).cast("long").alias("right_rows"),
+        rounded_to_cents(parts[0], parts[1]).alias("left_total"),
+        rounded_to_cents(parts[2], parts[3]).alias("right_total"),
+        rounded_to_cents(parts[2] - parts[0], parts[3] - parts[1]).alias("delta"),
     )
 
 

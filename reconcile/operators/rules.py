@@ -4,9 +4,8 @@ Values are trimmed (no-break space included); empty text and NULL or null in any
 as missing. Amounts and counts compare by numeric value when both are plain decimal
 numerals, codes and identifiers compare ignoring case.
 
-Each rule is expressed as a normal form computed once per row on each side, before the
-join: two values match exactly when their normal forms are equal (both missing counting
-as equal). The join's output stage then only compares two prepared columns per cell.
+Each rule is expressed as a normal form: two values match exactly when their normal forms are
+equal (both missing counting as equal).
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from reconcile.columns import NULL_TOKEN
 from reconcile.functions.text import PLAIN_DECIMAL_PATTERN, canonical_decimal, is_plain_decimal, strip_ws
 from reconcile.operators import compare
-from reconcile.operators.prepare import qcol, resolve_name, sql_name, sql_text
+from reconcile.operators.prepare import qcol, sql_name, sql_text
 
 NUMERIC_KINDS = ("amount", "count")
 TEXT_KINDS = ("code", "id")
@@ -107,29 +106,18 @@ def rule_based_diff(
     """Side-by-side report whose values are those of the exact report and whose flags follow
     each column's value kind (`kinds` maps column to amount, count, code or id, in order).
 
-    Each side is hash-partitioned on the filled key first, the exchange the join needs
-    anyway, and its normal forms are computed once per row in the tasks after that
-    shuffle; the join then reuses the partitioning. The exchange carries only raw values
-    and the string work is spread over all join partitions.
+    The raw values are joined first and the normal forms computed on the joined rows, so
+    nothing stands between the shuffle and the join and adaptive execution can split hot keys.
     """
-
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        raw = df.select(
-            F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token)).alias(f"__k{tag}"),
-            *[F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token)).alias(f"__v{tag}{i}") for i, c in enumerate(kinds)],
-        )
-        spread = raw.repartition(F.col(f"__k{tag}"))
-        return _staged_forms(spread, [f"__v{tag}{i}" for i in range(len(kinds))], list(kinds.values()), tag)
-
-    lp, rp = side(left, "l"), side(right, "r")
-    if strategy:
-        lp = lp.hint(strategy)
-    joined = lp.join(rp, F.col("__kl") == F.col("__kr"), "inner")
+    columns = list(kinds)
+    pairs = compare.align(left, right, key, columns, null_token, strategy=strategy)
+    for tag, suffix in zip("lr", compare.SUFFIXES, strict=True):
+        pairs = _staged_forms(pairs, [c + suffix for c in columns], list(kinds.values()), tag)
     cells = [
-        f"named_struct('x', `__vl{i}`, 'y', `__vr{i}`, 'matched', CAST(`__nl{i}` <=> `__nr{i}` AS INT)) AS {sql_name(c)}"
-        for i, c in enumerate(kinds)
+        f"named_struct('x', {sql_name(c + '_x')}, 'y', {sql_name(c + '_y')}, 'matched', CAST(`__nl{i}` <=> `__nr{i}` AS INT)) AS {sql_name(c)}"
+        for i, c in enumerate(columns)
     ]
-    return joined.selectExpr(f"`__kl` AS {sql_name(key)}", *cells)
+    return pairs.selectExpr(sql_name(key), *cells)
 
 
 def current_row_differences(left: DataFrame, right: DataFrame, kinds: Mapping[str, str], key: str = "rowkey") -> DataFrame:

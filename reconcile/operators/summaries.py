@@ -182,10 +182,10 @@ def mismatch_examples(report: DataFrame, columns: Sequence[str], k: int = 5, key
     return (
         cells(report, columns, key)
         .select("column_name", key)
-        .withColumn("rank_no", F.dense_rank().over(w))
+        .distinct()  # before the ranking, so the pairs of a repeated key don't meet in one task
+        .withColumn("rank_no", F.row_number().over(w))
         .where(F.col("rank_no") <= k)
-        .distinct()
-        .select("column_name", F.col("rank_no").cast("int"), key)
+        .select("column_name", "rank_no", key)
     )
 
 

@@ -139,11 +139,9 @@ def match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching and differing pairs for the property-damage limit, tagged 1 and 0, appended."""
     pairs = policy_extract_pairs(spark, data_dir)
-    flag = UNION_COLUMN + compare.MATCHED
-    return compare.union_reports(
-        compare.matched_rows(pairs, UNION_COLUMN).withColumn(flag, F.lit(1)),
-        compare.mismatched_rows(pairs, UNION_COLUMN).withColumn(flag, F.lit(0)),
-    )
+    x, y = (F.col(UNION_COLUMN + s) for s in compare.SUFFIXES)
+    # Every pair is in exactly one of the two sets, so one pass over one join gives both.
+    return pairs.withColumn(UNION_COLUMN + compare.MATCHED, compare.equal_flag(x, y))
 
 
 def column_report(spark: SparkSession, data_dir: str) -> DataFrame:
