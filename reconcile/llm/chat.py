@@ -77,13 +77,16 @@ def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     parents = jumps[0].where("up is not null").select("tree", F.col("up").alias("message")).distinct()
     leaves = jumps[-1].where("up is null").join(parents, ["tree", "message"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc("total"), "message")
-    path = (
-        leaves.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= keep)
-        .select("tree", F.col("message").alias("branch"), "rank", F.col("length").alias("place"), "message")
-    )
-    for k, jump in enumerate(jumps[:-1]):
-        # Each message known so far also brings in the one 2^k steps above it.
+    chosen = cut_lineage(leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep))
+
+    def of_length(condition: str) -> DataFrame:
+        return chosen.where(condition).select("tree", F.col("message").alias("branch"), "rank", F.col("length").alias("place"), "message")
+
+    path = of_length("length = 0")
+    for k, jump in reversed([*enumerate(jumps[:-1])]):
+        # Each message known so far also brings in the one 2^k steps above it. A branch joins in at
+        # the longest step that fits in it, so all rounds together make about two rows a message.
+        path = path.unionByName(of_length(f"length > {2**k} and length <= {2 ** (k + 1)}"))
         step = F.array(
             F.struct("place", "message"),
             F.when(F.col("up").isNotNull(), F.struct((F.col("place") - 2**k).alias("place"), F.col("up").alias("message"))),
@@ -93,7 +96,7 @@ def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
             .select("tree", "branch", "rank", F.explode(F.array_compact(step)).alias("__s"))
             .select("tree", "branch", "rank", "__s.place", "__s.message")
         )
-    return path
+    return path.unionByName(of_length("length = 1"))
 
 
 def format_branches(messages: DataFrame, keep: int = 1, trained_role: str = "assistant") -> DataFrame:

@@ -153,3 +153,10 @@ def test_best_branch_is_formatted(spark):
     assert found["long"].loss == "".join(map(str, range(1, 71)))
     assert chat.format_branches(messages, keep=5).where("tree = 't'").count() == 2
     assert chat.format_branches(messages.limit(0)).collect() == []
+
+
+def test_branches_of_any_length_are_complete(spark):
+    # Made-up reply chains of 1 to 20 messages.
+    rows = [(str(n), str(m), str(m - 1) if m > 1 else None, 1.0) for n in range(1, 21) for m in range(1, n + 1)]
+    found = chat.branches(spark.createDataFrame(rows, "tree string, message string, parent string, score double"))
+    assert sorted((r["tree"], r["message"], r["place"]) for r in found.collect()) == sorted((t, m, int(m)) for t, m, _, _ in rows)
