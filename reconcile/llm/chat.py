@@ -61,9 +61,11 @@ def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         far = jumps[-1].select(
             "tree", F.col("message").alias("up"), F.col("up").alias("__up"), F.col("length").alias("__length"), F.col("total").alias("__total")
         )
+        # Messages that have reached their root take no further part in the joins.
         jumps.append(
             cut_lineage(
                 jumps[-1]
+                .where("up is not null")
                 .join(far, ["tree", "up"], "left")
                 .select(
                     "tree",
@@ -72,6 +74,7 @@ def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
                     (F.col("length") + F.coalesce("__length", F.lit(0))).alias("length"),
                     (F.col("total") + F.coalesce("__total", F.lit(0.0))).alias("total"),
                 )
+                .unionByName(jumps[-1].where("up is null"))
             )
         )
     parents = jumps[0].where("up is not null").select("tree", F.col("up").alias("message")).distinct()
