@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from reconcile.operators.prepare import qcol
+from reconcile.session import stored
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 LATE_AFTER_HOURS = 24
@@ -86,8 +87,10 @@ def apply_changes(base: DataFrame, last: DataFrame, columns: Sequence[str], key:
 
     A key whose last change is a delete loses all its rows; any other last change replaces
     all rows of the key by one row with the change's image, for inserts and updates alike.
-    Rows of keys without changes stay as they are, repeats and null keys included.
+    Rows of keys without changes stay as they are, repeats and null keys included. The
+    deciding changes are stored first: they are used twice, and the join can split hot keys.
     """
+    last = stored(last)
     kept = base.join(last.select(F.col("rowkey").alias("__ck")), qcol(key) == F.col("__ck"), "left_anti")
     kept = kept.select(qcol(key).alias(key), *[qcol(c) for c in columns])
     upserts = last.where(F.col("op") != F.lit(DELETE)).select(F.col("rowkey").alias(key), *[qcol(c) for c in columns])

@@ -363,7 +363,7 @@ def nest_report(flat: DataFrame, columns: Sequence[str], suffixes: tuple[str, st
 
 
 def rejoin_factors(
-    pairs: DataFrame, key: str | Sequence[str], columns: Sequence[str], suffixes: tuple[str, str] = SUFFIXES
+    left: DataFrame, right: DataFrame, key: str | Sequence[str], columns: Sequence[str], null_token: str = NULL_TOKEN
 ) -> DataFrame:
     """The factors of `combine_reports` over every column report, without expanding them.
 
@@ -371,27 +371,37 @@ def rejoin_factors(
     so they are fully described by each column's bag of (x, y, matched) rows. Output: key,
     column_name, report_position, x, y, matched, `rows` (the triple's count in that column's
     report for the key) and `rejoin_rows` (the key's row count after the joins, a double
-    because it grows as (m·n)^len(columns)).
+    because it grows as (m·n)^len(columns)). Keys and values are cast to text and filled first.
+
+    Each side is reduced to its distinct values per key and column before the two meet, so the
+    m·n pairs of a repeated key are multiplied out of counts and never built.
     """
     keys = as_list(key)
-    triples = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i + 1).alias("report_position"),
-                qcol(c + suffixes[0]).alias("x"),
-                qcol(c + suffixes[1]).alias("y"),
-                equal_flag(qcol(c + suffixes[0]), qcol(c + suffixes[1])).alias("matched"),
-            )
+
+    def filled(df: DataFrame, name: str) -> Column:
+        return F.coalesce(qcol(resolve_name(df, name)).cast("string"), F.lit(null_token))
+
+    def values(df: DataFrame, value: str) -> DataFrame:
+        cells = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("report_position"), filled(df, c).alias(value))
             for i, c in enumerate(columns)
         ]
+        listed = df.select(*[filled(df, k).alias(k) for k in keys], F.inline(F.array(*cells)))
+        return listed.groupBy(*keys, "column_name", "report_position", value).agg(F.count(F.lit(1)).alias(f"__{value}_rows"))
+
+    def rows_of(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*[filled(df, k).alias(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
+
+    pairs = F.col("__m").cast("double") * F.col("__n")
+    per_key = rows_of(left, "__m").join(rows_of(right, "__n"), keys).select(*keys, F.pow(pairs, F.lit(float(len(columns)))).alias("rejoin_rows"))
+    factors = values(left, "x").join(values(right, "y"), [*keys, "column_name", "report_position"])
+    return factors.join(per_key, keys).select(
+        *keys,
+        "column_name",
+        "report_position",
+        "x",
+        "y",
+        equal_flag(F.col("x"), F.col("y")).alias("matched"),
+        (F.col("__x_rows") * F.col("__y_rows")).alias("rows"),
+        "rejoin_rows",
     )
-    factors = (
-        pairs.select(*[qcol(k) for k in keys], F.inline(triples))
-        .groupBy(*keys, "column_name", "report_position", "x", "y", "matched")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    per_key = pairs.groupBy(*keys).agg(
-        F.pow(F.count(F.lit(1)).cast("double"), F.lit(float(len(columns)))).alias("rejoin_rows")
-    )
-    return factors.join(per_key, keys, "inner")

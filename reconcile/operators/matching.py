@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reconcile.columns import NULL_TOKEN
 from reconcile.operators.prepare import qcol, resolve_name
+from reconcile.session import stored
 
 
 def bands(columns: Sequence[str], allowed_differences: int) -> list[list[str]]:
@@ -61,14 +62,20 @@ def best_partner(
     are equal; candidates share a non-null block value. The best candidate with at least
     `min_equal` equal columns wins, ties broken by the smaller right key. One output row per
     left orphan row (repeats kept): left_rowkey, right_rowkey, block value, equal_columns.
+
+    The orphans are found once and stored. Each band gets one of the columns with the most
+    distinct values among them, so that few rows share a band by chance.
     """
     columns = list(columns)
     others = [c for c in columns if c != block_column]
-    lo = orphan_rows(left, right, key, columns, null_token, block_column)
-    ro = orphan_rows(right, left, key, columns, null_token, block_column).drop("__copies")
     allowed = len(others) - (min_equal - 1)
     if allowed < 0:
         raise ValueError("min_equal exceeds the number of compared columns")
+    lo = stored(orphan_rows(left, right, key, columns, null_token, block_column))
+    ro = stored(orphan_rows(right, left, key, columns, null_token, block_column).drop("__copies"))
+    if others:
+        values = ro.agg(*[F.approx_count_distinct(qcol(c)).alias(c) for c in others]).first()
+        others.sort(key=lambda c: -values[c])
     lcols = [F.col(c).alias("l_" + c) for c in [key] + columns] + [F.col("__copies")]
     rcols = [F.col(c).alias("r_" + c) for c in [key] + columns]
     lsel, rsel = lo.select(*lcols), ro.select(*rcols)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reconcile.functions.text import cents_and_rest, is_plain_decimal, rounded_to_cents, strip_ws, timestamp_sort_key
 from reconcile.operators.prepare import qcol, resolve_name
+from reconcile.session import stored
 
 # Reasons a row is quarantined by `validate_extract`.
 MISSING_KEY, REPEATED_KEY, BAD_AMOUNT = "missing_key", "repeated_key", "bad_amount"
@@ -64,10 +65,11 @@ def validate_extract(
     `missing_key`: the key is null, blank or spells NULL. `repeated_key`: another row has the
     same non-missing key. `bad_amount`: a column of `amount_columns` holds a non-null value
     that is not a plain decimal numeral. Repeated keys come from a partially aggregated
-    count per key joined back on the key, which adaptive execution splits when one key is hot.
+    count per key. It is stored first, so that adaptive execution can split a hot key in the
+    join that follows.
     """
     k = qcol(resolve_name(df, key))
-    repeated = (
+    repeated = stored(
         df.where(~missing_key(k))
         .groupBy(k.alias("__key"))
         .agg(F.count(F.lit(1)).alias("__rows"))

@@ -218,5 +218,5 @@ def rejoined_column_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     `rows` in that column's report, plus `rejoin_rows`, the key's row count in the joined
     output. `combine_reports` expands factors into rows where that is affordable.
     """
-    pairs = policy_extract_pairs(spark, data_dir)
-    return compare.rejoin_factors(pairs, KEY, POLICY_COLUMNS)
+    left, right = extracts(spark, data_dir)
+    return compare.rejoin_factors(left, right, KEY, POLICY_COLUMNS)

@@ -37,6 +37,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written to the shared folder and read back.
+
+    Spark then knows its true size, so it can broadcast a small table, and a join with it can
+    split the hot keys of the other side, which it can't do beside an aggregate.
+    """
+    folder = shared_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Session settings the library's plans are designed around. Adaptive execution re-plans
 # joins from measured sizes, splits skewed join partitions (a key holding a large share of
 # the rows, such as all null keys filled to NULL) and merges small shuffle partitions.

@@ -24,6 +24,8 @@ from reconcile.operators.prepare import qcol
 
 _EPOCH = dt.datetime(1970, 1, 1)
 BATCH = "batch_id"
+#: Column and number of the folders that a refreshed report keeps its left rows in.
+FOLDER, LEFT_FOLDERS = "key_folder", 256
 
 
 def change_schema(columns: Sequence[str]) -> str:
@@ -150,6 +152,16 @@ def _right_rows_for(latest: DataFrame, base_right: DataFrame, columns: Sequence[
     return images.unionByName(null_rows)
 
 
+def _folder_of(filled_key: Column) -> Column:
+    return F.pmod(F.xxhash64(filled_key), F.lit(LEFT_FOLDERS)).cast("int")
+
+
+def _has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has started from this checkpoint folder before."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/metadata")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def start_report_refresh(
     spark: SparkSession,
     left: DataFrame,
@@ -165,12 +177,19 @@ def start_report_refresh(
 ) -> StreamingQuery:
     """Keep the comparison report of `left` against the changing right table current.
 
-    The base report is written once. Each batch then writes, for the keys its changes
-    touched, the list of those keys and their new report rows; `current_report` replaces
-    the rows of every touched key by those of the latest batch that touched it.
+    Before the first batch, the base report is written, and the left rows in folders by a hash
+    of their key; a restart finds both. Each batch then writes, for the keys its changes
+    touched, the list of those keys and their new report rows, reading only the folders of the
+    left table that hold such keys. `current_report` replaces the rows of every touched key by
+    those of the latest batch that touched it.
     """
-    base_path = f"{report_root}/base"
-    compare.diff_tables(left, base_right, key, columns, null_token=null_token).write.mode("overwrite").parquet(base_path)
+    base_path, left_path = f"{report_root}/base", f"{report_root}/left"
+    foldered = left.select(qcol(key), *[qcol(c) for c in columns], _folder_of(F.coalesce(qcol(key), F.lit(null_token))).alias(FOLDER))
+    if not _has_progress(spark, checkpoint):
+        compare.diff_tables(left, base_right, key, columns, null_token=null_token).write.mode("overwrite").parquet(base_path)
+        # Rebalancing gives small folders one file each and spreads a large one over several tasks.
+        foldered.hint("rebalance", F.col(FOLDER)).write.mode("overwrite").partitionBy(FOLDER).parquet(left_path)
+    stored_left = spark.read.schema(foldered.schema).parquet(left_path)
     latest = latest_changes(read_change_stream(spark, source, columns, max_files), columns)
     _write_batch(spark.createDataFrame([], latest.schema), f"{report_root}/touched", -1)
     _write_batch(spark.read.parquet(base_path).limit(0), f"{report_root}/patches", -1)
@@ -182,7 +201,8 @@ def start_report_refresh(
         latest_now = spark.read.parquet(f"{report_root}/touched/{BATCH}={batch_id}")
         touched = latest_now.select(F.col("rowkey").alias("__touched")).distinct()
         right_rows = _right_rows_for(latest_now, base_right, columns, key, null_token)
-        left_rows = left.join(touched, F.coalesce(qcol(key), F.lit(null_token)) == F.col("__touched"), "left_semi")
+        folders = [row[0] for row in touched.select(_folder_of(F.col("__touched"))).distinct().collect()]  # LEFT_FOLDERS at most
+        left_rows = stored_left.where(F.col(FOLDER).isin(folders)).join(touched,F.coalesce(qcol(key), F.lit(null_token)) == F.col("__touched"), "left_semi")
         patch = compare.diff_tables(left_rows, right_rows, key, columns, null_token=null_token)
         _write_batch(patch, f"{report_root}/patches", batch_id)
 

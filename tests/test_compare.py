@@ -60,7 +60,7 @@ def test_rejoin_factors_describe_the_rejoined_reports(spark):
     right = spark.createDataFrame([("d", "1", "2", "x"), ("e", "1", "0", "1"), (None, "1", "1", "1")], schema)
     pairs = compare.align(left, right, "rowkey", ["a", "b", "c"])
     rejoined = compare.combine_reports([compare.column_report(pairs, "rowkey", c) for c in ["a", "b", "c"]])
-    factors = compare.rejoin_factors(pairs, "rowkey", ["a", "b", "c"])
+    factors = compare.rejoin_factors(left, right, "rowkey", ["a", "b", "c"])
     per_key = {r["rowkey"]: r["rejoin_rows"] for r in factors.select("rowkey", "rejoin_rows").distinct().collect()}
     actual = {r["rowkey"]: r["count"] for r in rejoined.groupBy("rowkey").count().collect()}
     assert per_key == {k: float(v) for k, v in actual.items()}

@@ -85,17 +85,18 @@ def test_windowed_counts_drop_late_changes_and_count_each_change_once(spark, scr
 
 def test_report_refresh_equals_diff_against_merged_right(spark, scratch):
     first, second = feed_batches()
-    write_changes(spark, first, f"{scratch}/src/b1")
-    write_changes(spark, second, f"{scratch}/src/b2")
     cols = "rowkey string, " + ", ".join(f"{c} string" for c in POLICY_COLUMNS)
     left = spark.createDataFrame(
         [("k1",) + ("a",) * 25, ("k2",) + ("0",) * 25, ("k3",) + ("m",) * 25, (None,) + ("0",) * 25], cols
     )
     right = base_right(spark)
-    q = streams.start_report_refresh(
-        spark, left, right, f"{scratch}/src", f"{scratch}/report", f"{scratch}/ckpt", POLICY_COLUMNS, max_files=1
-    )
-    q.awaitTermination()
+    # The second batch arrives after a restart, which finds the base report and the left rows in place.
+    for batch, name in ((first, "b1"), (second, "b2")):
+        write_changes(spark, batch, f"{scratch}/src/{name}")
+        q = streams.start_report_refresh(
+            spark, left, right, f"{scratch}/src", f"{scratch}/report", f"{scratch}/ckpt", POLICY_COLUMNS, max_files=1
+        )
+        q.awaitTermination()
     got = streams.current_report(spark, f"{scratch}/report")
     all_changes = spark.createDataFrame(first + second, streams.change_schema(POLICY_COLUMNS))
     expected = compare.diff_tables(left, batch_changes.merge_changes(right, all_changes, POLICY_COLUMNS), "rowkey", POLICY_COLUMNS)
