@@ -2,8 +2,10 @@
 
 Common words (the, of, der, que ...) are evenly spread through prose and rare in menus and
 boilerplate, so they serve as anchors: each signature is the chain of the next content words
-after an anchor. The set of a text's signatures is its fingerprint, and the Jaccard similarity
-of two sets their likeness. To find all similar documents, the sets are partitioned by length,
+after an anchor. Where no anchor follows within such a chain, as in tables, code and other
+languages, every further content word starts a chain too, so each content word of a text is in
+some signature. The set of a text's signatures is its fingerprint, and the Jaccard similarity of
+two sets their likeness. To find all similar documents, the sets are partitioned by length,
 since sets of very different lengths can't be similar, and compared only where one of their
 first signatures agrees. Everything is built from DataFrame functions.
 
@@ -46,11 +48,13 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda i: ~common(F.get(found, i)))
 
         def chains(content: Column) -> Column:
-            def anchored(i: Column) -> Column:
+            def starts(i: Column) -> Column:
                 place = F.get(content, i)
-                return (place == 0) | common(F.get(found, place - 1))
+                # With only content words this far back, the last anchor's chain has ended.
+                unreached = place - F.get(content, i - chain) == chain
+                return (place == 0) | common(F.get(found, place - 1)) | unreached
 
-            spots = F.filter(F.sequence(F.lit(0), F.size(content) - 1), anchored)
+            spots = F.filter(F.sequence(F.lit(0), F.size(content) - 1), starts)
             hashes = F.transform(spots, lambda i: F.hash(*[F.get(found, F.get(content, i + k)) for k in range(chain)]))
             return F.when(F.size(content) > 0, hashes).otherwise(F.array(F.hash(found)))
 

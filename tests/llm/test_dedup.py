@@ -123,3 +123,15 @@ def test_spot_signatures(spark):
             if a < b and len(one & other) / len(one | other) >= 0.7:
                 want[a, b] = len(one & other) / len(one | other)
     assert {tuple(sorted((r.class_id, r.other_id))): r.likeness for r in pairs.collect()} == pytest.approx(dict(want))
+
+
+def test_signatures_cover_texts_without_common_words(spark):
+    listed = [f"item{i}" for i in range(200)]
+    half = listed[:100] + [f"other{i}" for i in range(100)]
+    led = ["the", *listed]
+    rows = [(i, " ".join(x), "") for i, x in enumerate((listed, half, listed[:-1] + ["last"], led, ["the", *half]))]
+    prints = spark.createDataFrame(rows, SCHEMA).select("doc_id", spot_signatures.signatures(F.col("text")).alias("s"))
+    whole = prints.where("doc_id = 0").select(F.col("s").alias("whole"))
+    alike = {r.doc_id: r.x for r in prints.join(whole).select("doc_id", spot_signatures.likeness(F.col("s"), F.col("whole")).alias("x")).collect()}
+    assert alike[0] == alike[3] == 1 and 0.9 < alike[2] < 1
+    assert alike[1] == alike[4] == pytest.approx(1 / 3, abs=0.02)
