@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,37 @@ def test_licence_rules(spark):
     assert {r.doc_id: [x.licence for x in r.licences] for r in found} == {1: ["MIT"], 2: ["BSD-3-Clause"], 3: ["BSD-2-Clause"], 4: [], 5: []}
 
 
+def test_common_licences_are_known():
+    matcher = licences.SentenceRules(licences.SENTENCES, licences.RULES)
+    grant, condition = licences.SENTENCES["mit-grant"], licences.SENTENCES["mit-condition"]
+    wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(f"{grant}:", 60) + ["", *textwrap.wrap(f"{condition}.", 60)])
+    gnu = (
+        "{} is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n"
+        " * the Free Software Foundation{} either version {} of the License, or\n * (at your option) any later version.\n */"
+    )
+    texts = {
+        "This project is released under the MIT License.": ["MIT"],
+        "Mine\n\nThis project is licensed under the [MIT License](LICENSE.md) - see the LICENSE file for details": ["MIT"],
+        "This project is not released under the MIT License.": [],
+        f"# Copyright (c) 2020 Example\n{wrapped}": ["MIT"],
+        f"# Copyright (c) 2020 Example\n#\n{wrapped}": ["MIT"],
+        "/*\n * " + gnu.format("This", ";", "General Public License", ";", "2"): ["GPL-2.0-or-later"],
+        "/*\n * " + gnu.format("This", ":", "General Public License", ",", "3"): ["GPL-3.0-or-later"],
+        "/*\n * " + gnu.format("This", ";", "Lesser General Public License", ";", "2.1"): ["LGPL-2.1-or-later"],
+        "/*\n * " + gnu.format("This", ":", "Affero General Public License", ",", "3"): ["AGPL-3.0-or-later"],
+        "The tool is distributed under the terms of the GNU GPL v2.": ["GPL-2.0-only"],
+        "Licensed under GPLv3+.": ["GPL-3.0-or-later"],
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy": ["MPL-2.0"],
+        licences.SENTENCES["isc-grant"] + ".": ["ISC"],
+        "This text is available under CC0 1.0.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under the MIT License\nLicensed under CC BY 4.0": ["MIT", "CC-BY-4.0"],
+        "# SPDX-License-Identifier: BSD-3-Clause\nimport os": ["BSD-3-Clause"],
+        "You can stay under the bridge. MIT is provided under trees.": [],
+    }
+    assert {text: [x["licence"] for x in matcher.licences(text)] for text in texts} == texts
+
+
 def test_bpe_equals_the_library(tokenizer_dir):
     from tokenizers import Tokenizer
 
