@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconcile.llm import archive, bpe, decontaminate, jaccard_join, licences, line_dedup, toxicity
+from reconcile.llm import (
+    archive,
+    bpe,
+    decontaminate,
+    jaccard_join,
+    licences,
+    line_dedup,
+    mixing,
+    token_alignment,
+    toxicity,
+    whitening,
+)
 from reconcile.session import shared_folder
 from reconcile.sources.tables import read_table
 
@@ -64,3 +75,20 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), shingle_words=3, num=9, den=10)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 5 : 2 : 1 in turn, takes from each document."""
+    return mixing.words_taken(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in its 16 strongest directions, each scaled to variance one."""
+    return whitening.whitened_components(read_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), read_tokenizer("byte_bpe_50k.json"), pieces)
