@@ -43,7 +43,7 @@ from reconcile.llm.perfect_hash import PerfectHash
 from reconcile.session import stored
 
 #: Characters of text that are aligned together.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 5_000_000
 #: Parts of all possible id pairs that are counted separately, and tasks that share one of them.
 SHARDS, SPREAD = 64, 16
 #: Links that are listed at once while a group is expanded.
@@ -161,6 +161,33 @@ class Alignment:
         return ["".join(words[i:j])[:-1] for i, j in zip(starts, last, strict=True)]
 
 
+def _distinct_of(*parts: np.ndarray) -> np.ndarray:
+    """The distinct numbers of all parts, rising."""
+    numbers = np.sort(np.concatenate(parts))
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes; first the low bytes of all, then the next ones, which repeat more."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
+    data = value.as_buffer()
+    planes = pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8), "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packed_pairs(pairs: np.ndarray) -> bytes:
+    """Rising 32-bit numbers, packed by their steps."""
+    return _packed(np.diff(pairs, prepend=pairs.dtype.type(0)))
+
+
+def _unpacked_pairs(value: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpacked(value, np.uint32), dtype=np.uint32)
+
+
 def _sum_by_document(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sums = np.append(0, np.cumsum(values))
     return sums[bounds[1:]] - sums[bounds[:-1]]
@@ -201,21 +228,25 @@ def _align_chunk(pair: TokenizerPair, ids: list, texts: list[str], chunk: int) -
     ]
     # Pairs of each segment, then of each document that holds it, each once.
     per_b = len(table_b)
-    found = [np.unique(s.astype(np.uint64) << np.uint64(32) | p.astype(np.uint64)) for s, p in aligned.links(per_b)]
-    of_segment = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]))
+    found = [_distinct_of(s.astype(np.uint64) << np.uint64(32) | p.astype(np.uint64)) for s, p in aligned.links(per_b)]
+    of_segment = _distinct_of(np.zeros(0, np.uint64), *found)
     holder, pairs = (of_segment >> np.uint64(32)).astype(np.int64), of_segment & np.uint64(0xFFFFFFFF)
     start, end = (np.searchsorted(holder, np.arange(len(kept_a)), side) for side in ("left", "right"))
     seen = []
     for first in range(0, len(lengths), 2_000):  # documents at a time
         i, j = bounds[first], bounds[min(first + 2_000, len(lengths))]
-        held = np.unique(np.repeat(np.arange(len(lengths)), lengths)[i:j] << 32 | flat[i:j])
+        held = _distinct_of(np.repeat(np.arange(len(lengths)), lengths)[i:j] << 32 | flat[i:j])
         doc, s = held >> 32, held & 0xFFFFFFFF
         n = (end - start)[s]
         at = np.repeat(start[s], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        each = np.unique(np.repeat(doc, n).astype(np.uint64) << np.uint64(32) | pairs[at])
-        seen.append(np.unique(each & np.uint64(0xFFFFFFFF), return_counts=True))
-    distinct, place = np.unique(np.concatenate([*(p for p, _ in seen), np.zeros(0, np.uint64)]), return_inverse=True)
-    documents = np.bincount(place, np.concatenate([*(n for _, n in seen), np.zeros(0)]), len(distinct))
+        each = _distinct_of(np.repeat(doc, n).astype(np.uint64) << np.uint64(32) | pairs[at])
+        each = np.sort(each & np.uint64(0xFFFFFFFF))
+        starts = np.flatnonzero(np.append(True, each[1:] != each[:-1])[: len(each)])
+        seen.append((each[starts], np.diff(starts, append=len(each))))
+    distinct = _distinct_of(np.zeros(0, np.uint64), *(p for p, _ in seen))
+    documents = np.zeros(len(distinct), np.int64)
+    for found_pairs, n in seen:
+        documents[np.searchsorted(distinct, found_pairs)] += n
     groups = np.bincount(aligned.segment, minlength=len(kept_a))
     links = np.bincount(aligned.group_a, minlength=len(aligned.segment)) * np.bincount(aligned.group_b, minlength=len(aligned.segment))
     links = np.bincount(aligned.segment, links, len(kept_a)).astype(np.int64)
@@ -223,13 +254,13 @@ def _align_chunk(pair: TokenizerPair, ids: list, texts: list[str], chunk: int) -
     return {
         "chunk": chunk,
         "documents": [dict(zip(_DOCUMENT, row, strict=True)) for row in zip(ids, *counts, digests, strict=True)],
-        "lengths": lengths.astype(np.int32).tobytes(),
-        "segments": flat.astype(np.int32).tobytes(),
-        "a": a.astype(np.uint16 if len(table_a) <= 1 << 16 else np.int32).tobytes(),
-        "b": b.astype(np.uint16 if per_b <= 1 << 16 else np.int32).tobytes(),
-        "many_a": kept_a.astype(np.int32).tobytes(),
-        "pairs": distinct.astype(np.uint32).tobytes(),
-        "counts": documents.astype(np.int32).tobytes(),
+        "lengths": _packed(lengths.astype(np.int32)),
+        "segments": _packed(flat.astype(np.int32)),
+        "a": _packed(a.astype(np.int32)),
+        "b": _packed(b.astype(np.int32)),
+        "many_a": _packed(kept_a.astype(np.int32)),
+        "pairs": _packed_pairs(distinct.astype(np.uint32)),
+        "counts": _packed(documents.astype(np.int32)),
     }
 
 
@@ -245,19 +276,15 @@ _ARROW_CHUNK = pa.schema(
 )
 
 
-def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer() if value.is_valid else b"", kind)
-
-
 def _deal(per_b: int) -> Callable:
     """Cut each chunk's pairs into shards."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, pairs, counts in zip(batch["chunk"].to_pylist(), batch["pairs"], batch["counts"], strict=True):
-                pairs, counts = _numbers(pairs, np.uint32), _numbers(counts, np.int32)
+                pairs, counts = _unpacked_pairs(pairs), _unpacked(counts, np.int32)
                 shard = pairs // per_b % SHARDS
-                rows = [(s, chunk, pairs[shard == s].tobytes(), counts[shard == s].tobytes()) for s in np.unique(shard).tolist()]
+                rows = [(s, chunk, _packed_pairs(pairs[shard == s]), _packed(counts[shard == s])) for s in np.unique(shard).tolist()]
                 columns = zip(*rows, strict=True) if rows else [[]] * 4
                 kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["shard", "chunk", "pairs", "counts"])
@@ -304,16 +331,16 @@ def _union(rows: Iterator[dict]) -> tuple[int, np.ndarray]:
     known, waiting, size, shard = np.zeros(0, np.uint32), [], 0, None
     for row in rows:
         shard = row["shard"].as_py()
-        waiting.append(_numbers(row["pairs"], np.uint32))
+        waiting.append(_unpacked_pairs(row["pairs"]))
         size += len(waiting[-1])
         if size > len(known) + 1_000_000:
-            known, waiting, size = np.unique(np.concatenate([known, *waiting])), [], 0
-    return shard, np.unique(np.concatenate([known, *waiting]))
+            known, waiting, size = _distinct_of(known, *waiting), [], 0
+    return shard, _distinct_of(known, *waiting)
 
 
 def _distinct(rows: Iterator[dict]) -> Iterator[tuple]:
     shard, pairs = _union(rows)
-    yield shard, pairs.tobytes()
+    yield shard, _packed_pairs(pairs)
 
 
 def _hashed(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -322,7 +349,7 @@ def _hashed(rows: Iterator[dict]) -> Iterator[tuple]:
     hashed = PerfectHash.build(pairs)
     keys = np.empty_like(pairs)
     keys[hashed.find(pairs)] = pairs
-    yield shard, hashed.to_bytes(), keys.tobytes()
+    yield shard, hashed.to_bytes(), _packed(keys)
 
 
 def _counted(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -331,22 +358,22 @@ def _counted(rows: Iterator[dict]) -> Iterator[tuple]:
     hashed = PerfectHash.from_bytes(table["hash"].as_py())
     total = np.zeros(hashed.first[-1], np.int64)
     for row in rows:
-        total[hashed.find(_numbers(row["pairs"], np.uint32))] += _numbers(row["counts"], np.int32)
-    yield table["shard"].as_py(), total.tobytes()
+        total[hashed.find(_unpacked_pairs(row["pairs"]))] += _unpacked(row["counts"], np.int32)
+    yield table["shard"].as_py(), _packed(total)
 
 
 def _summed(per_b: int) -> Callable:
     def summed(rows: Iterator[dict]) -> Iterator[tuple]:
         """The sum of a shard's vectors, and whether each count is the highest of its A id."""
         table = next(rows)
-        keys = _numbers(table["keys"], np.uint32)
+        keys = _unpacked(table["keys"], np.uint32)
         total = np.zeros(len(keys), np.int64)
         for row in rows:
-            total += _numbers(row["vector"], np.int64)
+            total += _unpacked(row["vector"], np.int64)
         highest = np.zeros(int(keys.max(initial=0)) // per_b + 1, np.int64)
         np.maximum.at(highest, keys // per_b, total)
         best = total == highest[keys // per_b]
-        yield table["shard"].as_py(), table["hash"].as_py(), keys.tobytes(), total.tobytes(), best.tobytes()
+        yield table["shard"].as_py(), table["hash"].as_py(), _packed(keys), _packed(total), _packed(best)
 
     return summed
 
@@ -355,13 +382,13 @@ def _looked_up(rows: Iterator[dict]) -> Iterator[tuple]:
     """Count and rank of each chunk's pairs, after a look at the key stored beside them."""
     table = next(rows)
     hashed = PerfectHash.from_bytes(table["hash"].as_py())
-    keys, total, best = _numbers(table["keys"], np.uint32), _numbers(table["total"], np.int64), _numbers(table["best"], bool)
+    keys, total, best = (_unpacked(table[n], kind) for n, kind in (("keys", np.uint32), ("total", np.int64), ("best", bool)))
     for row in rows:
-        pairs = _numbers(row["pairs"], np.uint32)
+        pairs = _unpacked_pairs(row["pairs"])
         place = hashed.find(pairs)
         if (place < 0).any() or (keys[place] != pairs).any():
             raise ValueError("a pair of the second pass is missing from the first")
-        yield row["chunk"].as_py(), pairs.tobytes(), total[place].tobytes(), best[place].tobytes()
+        yield row["chunk"].as_py(), table["shard"].as_py(), _packed(total[place]), _packed(best[place])
 
 
 def align_tokenizers(documents: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFrame:
@@ -401,35 +428,32 @@ def align_tokenizers(documents: DataFrame, byte_level_json: str, piece_model: by
     vectors = _streamed(dealt.drop("chunk"), hashes.select("shard", everywhere, "hash"), ["shard", "part"], _counted, "shard int, vector binary")
     table = stored(_streamed(vectors, hashes, ["shard"], _summed(per_b), "shard int, hash binary, keys binary, total binary, best binary"))
     answers = _streamed(
-        dealt.drop("counts"), table.select("*", everywhere), ["shard", "part"], _looked_up, "chunk long, pairs binary, total binary, best binary"
+        dealt.drop("counts"), table.select("*", everywhere), ["shard", "part"], _looked_up, "chunk long, shard int, total binary, best binary"
     )
     # One answer for each shard, at most.
-    answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("pairs", "total", "best")).alias("answers"))
+    answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("shard", "total", "best")).alias("answers"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = {name: batch[name][i] for name in batch.schema.names}
-                found = row["answers"].values if row["answers"].is_valid else []
-                pairs, total, best = (
-                    np.concatenate([np.zeros(0, kind), *(_numbers(x[name], kind) for x in found)])
-                    for name, kind in (("pairs", np.uint32), ("total", np.int64), ("best", bool))
-                )
-                order = np.argsort(pairs)
-                pairs, total, best = pairs[order], total[order], best[order]
-                a = _numbers(row["a"], np.uint16 if len(sizes[0]) <= 1 << 16 else np.int32).astype(np.int64)
-                b = _numbers(row["b"], np.uint16 if per_b <= 1 << 16 else np.int32).astype(np.int64)
-                many_a = _numbers(row["many_a"], np.int32)
+                pairs = _unpacked_pairs(row["pairs"])
+                shard, total, best = pairs // per_b % SHARDS, np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
+                for found in row["answers"].values if row["answers"].is_valid else []:
+                    own = shard == found["shard"].as_py()
+                    total[own], best[own] = _unpacked(found["total"], np.int64), _unpacked(found["best"], bool)
+                a, b = (_unpacked(row[side], np.int32).astype(np.int64) for side in "ab")
+                many_a = _unpacked(row["many_a"], np.int32)
                 sums = np.zeros((2, len(many_a)), np.int64)
                 for segment, linked in Alignment.of(a, b, *sizes, many_a).links(per_b):
                     place = np.searchsorted(pairs, linked)
                     np.add.at(sums[0], segment, best[place])
                     np.add.at(sums[1], segment, total[place])
-                flat, bounds = _numbers(row["segments"], np.int32), np.append(0, np.cumsum(_numbers(row["lengths"], np.int32)))
+                flat, bounds = _unpacked(row["segments"], np.int32), np.append(0, np.cumsum(_unpacked(row["lengths"], np.int32)))
                 known = pa.RecordBatch.from_struct_array(row["documents"].values)
                 added = [pa.array(_sum_by_document(s[flat], bounds)) for s in sums]
                 yield pa.RecordBatch.from_arrays([*known.columns, *added], names=[*_DOCUMENT, "n_best", "count_sum"])
 
-    read = chunks.select("chunk", "documents", "lengths", "segments", "a", "b", "many_a").join(answers, "chunk", "left")
+    read = chunks.drop("counts").join(answers, "chunk", "left")
     columns = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
     return read.mapInArrow(look_up, columns).select(*_DOCUMENT[:5], "n_best", "count_sum", "groups_sha256")
