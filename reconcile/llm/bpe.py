@@ -7,12 +7,12 @@ follow the last token of the prefix before it, that is, if merging would leave t
 between the two alone. The back-pointers then spell the ids. The cost is linear in the word
 for a fixed vocabulary, also for words of many thousand letters.
 
-Defined results for odd input: a null or empty text has no tokens and decodes to an empty text.
+Defined results for odd input: a null or empty text has no tokens and decodes to an empty text;
+repeated rows are encoded each; an empty table gives an empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import unicodedata
@@ -22,6 +22,7 @@ from os.path import commonprefix
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Stands for the end of a word while matching; no byte maps to it.
@@ -140,9 +141,8 @@ class TextEncoder:
         spec = json.loads(tokenizer_json)
         self.library = Tokenizer.from_str(tokenizer_json)
         self.words = WordEncoder(spec["model"])
-        self.suffix = spec["model"]["end_of_word_suffix"] or ""
         self.alphabet = byte_alphabet()
-        self.special = {t["content"]: (str(t["id"]), t["content"]) for t in spec["added_tokens"]}
+        self.special = {t["content"]: str(t["id"]) for t in spec["added_tokens"]}
         self.known = dict(self.special)
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         common = [chr(c) for c in range(0x250)]
@@ -164,15 +164,13 @@ class TextEncoder:
         return found
 
     def _learn(self, words: Iterable[str]) -> None:
-        """Encode words: their ids and their pieces, each joined by spaces."""
+        """Encode words: their ids, joined by spaces."""
         for word in sorted(words):
             letters = word[1:] if word[0] == "\0" else "".join([self.alphabet[b] for b in word.encode()])
-            pieces = self.words.encode(letters)
-            shown = [p[:-1] + self.suffix if p[-1] == WORD_END else p for p in pieces]
-            self.known[word] = (" ".join([str(self.words.vocab[p]) for p in pieces]), " ".join(shown))
+            self.known[word] = " ".join([str(self.words.vocab[p]) for p in self.words.encode(letters)])
 
-    def encode(self, texts: Iterable[str]) -> Iterator[tuple[str, str]]:
-        """The ids and the pieces of each text, each joined by spaces."""
+    def encode(self, texts: Iterable[str]) -> Iterator[str]:
+        """The ids of each text, joined by spaces."""
         chunk, size = [], 0
         for text in texts:
             chunk.append(self.split(text))
@@ -182,36 +180,61 @@ class TextEncoder:
                 chunk, size = [], 0
         yield from self._encode_chunk(chunk)
 
-    def _encode_chunk(self, chunk: list[list[str]]) -> Iterator[tuple[str, str]]:
+    def _encode_chunk(self, chunk: list[list[str]]) -> Iterator[str]:
         if len(self.known) >= REMEMBERED_WORDS:
             self.known = dict(self.special)
         known = self.known
         self._learn({word for words in chunk for word in words if word not in known})
         for words in chunk:
-            found = [known[word] for word in words]
-            yield " ".join([ids for ids, _ in found]), " ".join([pieces for _, pieces in found])
+            yield " ".join([known[word] for word in words])
 
 
-def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Encode the text of every document and decode it again: doc_id, n_tokens, ids_sha256, decoded_sha256.
+class TextDecoder:
+    """Turns ids back into text: the ids' pieces, joined by spaces, special tokens included."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        spec = json.loads(tokenizer_json)
+        self.pieces = {str(i): piece for piece, i in spec["model"]["vocab"].items()}
+        self.pieces |= {str(t["id"]): t["content"] for t in spec["added_tokens"]}
 
-    `tokenizer_json` is the content of a tokenizer file for lower-case word BPE. The first digest
-    is that of the decimal ids joined by spaces, the second that of the decoded text.
+    def decode(self, ids: str) -> str:
+        """The text of ids that are joined by spaces."""
+        return " ".join([self.pieces[i] for i in ids.split()])
+
+
+def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+    """`documents` (doc_id, text) as doc_id and token_ids, decimal ids joined by spaces.
+
+    `tokenizer_json` is the content of a tokenizer file for lower-case word BPE.
     """
     spec = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(spec.value)
         for batch in batches:
-            counts, ids, decoded = [], [], []
-            for joined, pieces in encoder.encode(text.as_py() or "" for text in batch["text"]):
-                counts.append(joined.count(" ") + 1 if joined else 0)
-                ids.append(hashlib.sha256(joined.encode()).hexdigest())
-                decoded.append(hashlib.sha256(pieces.encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            found = pa.array(encoder.encode(text.as_py() or "" for text in batch["text"]), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], names=["doc_id", "token_ids"])
+
+    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, "doc_id long, token_ids string")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+    """`encoded` (doc_id, token_ids) with the column `decoded`, the text that the ids stand for."""
+    spec = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = TextDecoder(spec.value)
+        for batch in batches:
+            texts = pa.array([decoder.decode(ids.as_py() or "") for ids in batch["token_ids"]], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+
+    rows = encoded.select("doc_id", "token_ids")
+    return rows.mapInArrow(decode, "doc_id long, token_ids string, decoded string")
+
+
+def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Encode every document and decode its ids again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    decoded = decode_documents(encode_documents(documents, tokenizer_json), tokenizer_json)
+    ids = F.col("token_ids")
+    n = F.when(ids == "", 0).otherwise(F.length(ids) - F.length(F.replace(ids, F.lit(" "), F.lit(""))) + 1)
+    return decoded.select("doc_id", n.cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

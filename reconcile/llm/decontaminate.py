@@ -5,12 +5,13 @@ an item if they share a run of five words, so windows are laid where such a run
 line. Each window gets a 64-bit SimHash of its weighted shingles (weight: how often the shingle
 occurs). Fingerprints are cut into five blocks; two fingerprints that differ in at most 19 bits
 differ in at most three bits of some block, so looking up every item block with up to three bits
-flipped finds all fingerprints within that radius. The candidates are then checked by their exact
-weighted Jaccard similarity. Everything is built from DataFrame functions.
+flipped finds all fingerprints within that radius. A window is looked up only among items of the
+length it was cut to. The candidates are then checked by their exact weighted Jaccard similarity. Everything is built from DataFrame functions.
 
 Defined results for odd input: null texts count as empty and match nothing; items and documents
-of fewer than five words have one shingle of all their words; documents with a null id are never
-reported; repeated rows are reported once. Other columns are ignored.
+of fewer than five words have one shingle of all their words, so such items are found only as
+whole documents; documents with a null id are never reported; repeated rows are reported once; an
+empty table on either side gives no rows. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.llm.words import let, shingle_hashes
-from reconcile.session import cut_lineage
+from reconcile.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -64,7 +65,7 @@ def _blocks(simhash: Column, flips: int) -> Column:
 
 
 def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows that a shared shingle lines up with an item: doc_id, first_word, shingles."""
+    """Windows that a shared shingle lines up with an item: doc_id, first_word, length (the item's), bag."""
     known = items.select(F.posexplode("hashes").alias("place", "h"), F.size("hashes").alias("length")).distinct()
     hashed = documents.select("doc_id", shingle_hashes(F.col("text"), SHINGLE_WORDS).alias("hashes"))
     spots = hashed.select("doc_id", F.posexplode("hashes").alias("at", "h")).join(known, "h")
@@ -75,9 +76,9 @@ def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     ).select(
         "doc_id",
         F.explode(
-            F.transform("places", lambda p: F.struct(p["start"].alias("first_word"), F.slice("hashes", p["start"] + 1, p["length"]).alias("hashes")))
+            F.transform("places", lambda p: F.struct(p["start"].alias("first_word"), p["length"].alias("length"), F.slice("hashes", p["start"] + 1, p["length"]).alias("hashes")))
         ).alias("w"),
-    ).select("doc_id", "w.first_word", _bag(F.col("w.hashes")).alias("bag")).where(F.size("bag") > 0)
+    ).select("doc_id", "w.first_word", "w.length", _bag(F.col("w.hashes")).alias("bag")).where(F.size("bag") > 0)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
@@ -88,15 +89,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, at_least: float = SIM
     """
     items = benchmark.select("item_id", shingle_hashes(F.col("text"), SHINGLE_WORDS).alias("hashes")).where(F.size("hashes") > 0)
     rows = documents.where("doc_id is not null").select("doc_id", "text")
-    windows = cut_lineage(_windows(rows, items).withColumn("bag_id", F.xxhash64("bag")))
+    windows = stored(_windows(rows, items).withColumn("bag_id", F.xxhash64("bag")))
     # Copies of a passage are fingerprinted and compared once.
-    passages = _with_simhash(windows.groupBy("bag_id").agg(F.first("bag").alias("bag")))
-    wanted = _with_simhash(
+    passages = stored(_with_simhash(windows.groupBy("bag_id").agg(F.first("bag").alias("bag"))))
+    wanted = stored(_with_simhash(
         items.select(_bag(F.col("hashes")).alias("bag")).distinct().withColumn("bag_id", F.xxhash64("bag"))
-    ).select(F.col("bag_id").alias("wanted_id"), F.col("bag").alias("wanted"), F.col("simhash").alias("wanted_simhash"))
+    ).select(F.col("bag_id").alias("wanted_id"), F.col("bag").alias("wanted"), F.col("simhash").alias("wanted_simhash")))
+    lengths = windows.select("bag_id", "length").distinct()
+    flipped = F.inline(_blocks(F.col("wanted_simhash"), RADIUS // len(BLOCKS)))
     near = (
-        passages.select("bag_id", "simhash", F.inline(_blocks(F.col("simhash"), 0)))
-        .join(wanted.select("wanted_id", "wanted_simhash", F.inline(_blocks(F.col("wanted_simhash"), RADIUS // len(BLOCKS)))), ["block", "value"])
+        passages.join(lengths, "bag_id")
+        .select("bag_id", "simhash", "length", F.inline(_blocks(F.col("simhash"), 0)))
+        # Flipping makes nearly 2,000 rows of an item, so neither side is ever broadcast.
+        .join(wanted.select("wanted_id", "wanted_simhash", F.size("wanted").alias("length"), flipped).hint("merge"), ["length", "block", "value"])
         .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("wanted_simhash"))) <= RADIUS)
         .select("bag_id", "wanted_id")
         .distinct()

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconcile.llm.shingles import set_id, shingle_sets
-from reconcile.session import cut_lineage
+from reconcile.session import stored
 
 #: N-grams that one fragment holds, about, while whole sets are counted.
 FRAGMENT_NGRAMS = 3_000_000
@@ -163,14 +163,14 @@ def _link_components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then that label's own
     label, so distances shrink by half and more.
     """
-    both = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = cut_lineage(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
+    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy("a").agg(F.min("component").alias("near"))
         step = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("component").alias("before"), F.least("component", "near").alias("component"))
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         step = step.join(jump, "component", "left").select("node", "before", F.least("component", F.coalesce("further", "component")).alias("component"))
-        step = cut_lineage(step)
+        step = stored(step)
         labels = step.select("node", "component")
         if step.where("component != before").isEmpty():
             return labels
@@ -203,7 +203,7 @@ def _rare_ngrams(sets: DataFrame, similarity: _Similarity) -> DataFrame:
     node, size, single (n-grams that no other set has, which come first), ngram, place.
     """
     listed = sets.select("node", "size", F.explode(F.flatten("parts")).alias("ngram"))
-    often = cut_lineage(listed.groupBy("ngram").agg(F.count("node").alias("sets")).where("sets > 1"))
+    often = stored(listed.groupBy("ngram").agg(F.count("node").alias("sets")).where("sets > 1"))
     common = listed.join(often, "ngram").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("c"))
     single = (F.col("size") - F.size("c")).cast("int")
     first = F.slice("c", F.lit(1), F.greatest(similarity.prefix(F.col("size")).cast("int") - single, F.lit(0)))
@@ -223,21 +223,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> Dat
 
 def _components_of(rare: DataFrame, links: DataFrame) -> DataFrame:
     """`rare` with the component that `links` put each set into so far."""
-    return cut_lineage(rare.join(_link_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    return stored(rare.join(_link_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
 
 
 def _links(sets: DataFrame, similarity: _Similarity) -> DataFrame:
     """Links (a, b) between sets that connect all similar ones."""
-    rare = cut_lineage(_rare_ngrams(sets, similarity))
+    rare = stored(_rare_ngrams(sets, similarity))
     row = F.struct("node", "size", "single", "place").alias("x")
 
     def linked(candidates: DataFrame) -> DataFrame:
         pairs = candidates.select(F.least("x.node", "c.node").alias("a"), F.greatest("x.node", "c.node").alias("b")).distinct()
-        return cut_lineage(_verified(pairs, sets, similarity))
+        return stored(_verified(pairs, sets, similarity))
 
     # The most central set at an n-gram is the one with the fewest n-grams of its own.
     centre = F.min(F.struct("single", "node", "size", "place")).alias("c")
-    centres = cut_lineage(rare.groupBy("ngram").agg(centre, F.count("node").alias("n")).where("n > 1").select("ngram", "c"))
+    centres = stored(rare.groupBy("ngram").agg(centre, F.count("node").alias("n")).where("n > 1").select("ngram", "c"))
     beside = rare.select("ngram", row).join(centres, "ngram").where("x.node != c.node").where(similarity.may_link("x", "c"))
     links = linked(beside.groupBy("x.node").agg(F.min(F.struct("c", "x")).alias("m")).select("m.c", "m.x"))
     # Then the centres at a set's other n-grams, where they aren't connected with it yet.
@@ -245,14 +245,14 @@ def _links(sets: DataFrame, similarity: _Similarity) -> DataFrame:
     centres = joined.groupBy("ngram").agg(
         F.min(F.struct("single", "node", "size", "place", "component")).alias("c"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    mixed = cut_lineage(centres.where("low != high").select("ngram", "c"))
+    mixed = stored(centres.where("low != high").select("ngram", "c"))
     apart = joined.select("ngram", "component", row).join(mixed, "ngram").where("component != c.component")
     links = links.unionByName(linked(apart.where(similarity.may_link("x", "c"))))
     # What is still apart from most sets at an n-gram is compared with all that it isn't connected with.
     joined = _components_of(rare, links)
     sizes = joined.groupBy("ngram", "component").agg(F.count("node").alias("n"))
     main = sizes.groupBy("ngram").agg(F.max(F.struct("n", "component")).alias("m"), F.count("n").alias("parts")).where("parts > 1")
-    main = cut_lineage(main.select("ngram", F.col("m.component").alias("main")))
+    main = stored(main.select("ngram", F.col("m.component").alias("main")))
     apart = joined.select("ngram", "component", row).join(main, "ngram").where("component != main")
     rest = joined.select("ngram", F.col("component").alias("other"), F.struct("node", "size", "single", "place").alias("c"))
     return links.unionByName(linked(apart.join(rest, "ngram").where("component != other").where(similarity.may_link("x", "c"))))
@@ -266,9 +266,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, num: int = 4, d
     """
     similarity = _Similarity(num, den)
     rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
-    described = cut_lineage(rows.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_id long"))
+    described = stored(rows.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_id long"))
     filled = described.where("n_shingles > 0 and doc_id is not null")
-    classes = cut_lineage(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node")))
+    classes = stored(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node")))
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = total // FRAGMENT_NGRAMS + 1
     parts = rows.select("text").mapInArrow(
@@ -279,9 +279,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, num: int = 4, d
     shared = sums.groupBy("set_id").agg(F.max("shared").alias("shared"))
     near = classes.join(shared, "set_id").where(F.col("shared") * den >= F.col("n_shingles") * num).select("node")
     texts = rows.join(near, rows["doc_id"] == near["node"]).dropDuplicates(["node"]).select("node", "text")
-    sets = cut_lineage(texts.mapInArrow(_sets_of(shingle_words), "node long, size long, parts array<array<long>>"))
-    links = cut_lineage(_links(sets, similarity))
-    classes = cut_lineage(classes.join(_link_components(links), "node", "left"))
+    sets = stored(texts.mapInArrow(_sets_of(shingle_words), "node long, size long, parts array<array<long>>"))
+    links = stored(_links(sets, similarity))
+    classes = stored(classes.join(_link_components(links), "node", "left"))
     groups = classes.select("set_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return described.join(groups, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

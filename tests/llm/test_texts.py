@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 import random
 import textwrap
 
@@ -15,14 +14,6 @@ from reconcile.llm import archive, bpe, chat, decontaminate, licences, token_fil
 from reconcile.session import shared_folder
 
 
-@pytest.fixture(scope="module")
-def tokenizer_dir() -> str:
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
-    return folder
-
-
 def test_toxicity_learns_held_out_labels(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").withColumn("test", F.pmod(F.hash("doc_id"), F.lit(5)) == 0)
@@ -125,10 +116,11 @@ def test_bpe_equals_the_library(tokenizer_dir):
     pick = random.Random(7)
     parts = [*"abcdeaΣςİsétñ日́\n\t\x1c\x85\xa0²½ 1!?'", "aaaa", "the", "ing", "<|endoftext|>", "<|", "'s", "😀"]
     texts = ["", *("".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000)), "ab" * 20_000]
-    for text, (ids, pieces) in zip(texts, encoder.encode(texts), strict=True):
+    decoder = bpe.TextDecoder(spec)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
         want = library.encode(text, add_special_tokens=False).ids
         assert [int(i) for i in ids.split()] == want
-        assert pieces == library.decode(want, skip_special_tokens=False)
+        assert decoder.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
 def test_token_files(spark, tokenizer_dir):
