@@ -369,8 +369,8 @@ def rejoin_factors(
 
     For each key the joined reports hold every combination of one row per column report,
     so they are fully described by each column's bag of (x, y, matched) rows. Output: key,
-    column_name, report_position, x, y, matched, `rows` (the triple's count in that column's
-    report for the key) and `rejoin_rows` (the key's row count after the joins, a double
+    column_name, x, y, matched, `row_count` (the triple's count in that column's report for the
+    key) and `joined_rows` (the key's row count after the joins, a double
     because it grows as (m·n)^len(columns)). Keys and values are cast to text and filled first.
 
     Each side is reduced to its distinct values per key and column before the two meet, so the
@@ -383,25 +383,23 @@ def rejoin_factors(
 
     def values(df: DataFrame, value: str) -> DataFrame:
         cells = [
-            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("report_position"), filled(df, c).alias(value))
-            for i, c in enumerate(columns)
+            F.struct(F.lit(c).alias("column_name"), filled(df, c).alias(value)) for c in columns
         ]
         listed = df.select(*[filled(df, k).alias(k) for k in keys], F.inline(F.array(*cells)))
-        return listed.groupBy(*keys, "column_name", "report_position", value).agg(F.count(F.lit(1)).alias(f"__{value}_rows"))
+        return listed.groupBy(*keys, "column_name", value).agg(F.count(F.lit(1)).alias(f"__{value}_rows"))
 
     def rows_of(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(*[filled(df, k).alias(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
 
     pairs = F.col("__m").cast("double") * F.col("__n")
-    per_key = rows_of(left, "__m").join(rows_of(right, "__n"), keys).select(*keys, F.pow(pairs, F.lit(float(len(columns)))).alias("rejoin_rows"))
-    factors = values(left, "x").join(values(right, "y"), [*keys, "column_name", "report_position"])
+    per_key = rows_of(left, "__m").join(rows_of(right, "__n"), keys).select(*keys, F.pow(pairs, F.lit(float(len(columns)))).alias("joined_rows"))
+    factors = values(left, "x").join(values(right, "y"), [*keys, "column_name"])
     return factors.join(per_key, keys).select(
         *keys,
         "column_name",
-        "report_position",
         "x",
         "y",
         equal_flag(F.col("x"), F.col("y")).alias("matched"),
-        (F.col("__x_rows") * F.col("__y_rows")).alias("rows"),
-        "rejoin_rows",
+        (F.col("__x_rows") * F.col("__y_rows")).alias("row_count"),
+        "joined_rows",
     )

@@ -30,6 +30,17 @@ ONE_SIDED_KEYS_SQL = _KEYS + (
     "SELECT rowkey, 'left' AS side, n AS row_count FROM lk WHERE rowkey NOT IN (SELECT rowkey FROM rk) "
     "UNION ALL SELECT rowkey, 'right', n FROM rk WHERE rowkey NOT IN (SELECT rowkey FROM lk)"
 )
+REJOINED_COLUMN_REPORTS_SQL = (
+    _KEYS
+    + ", cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT coalesce(l.rowkey, 'NULL') AS rowkey, '{c}' AS column_name, coalesce(l.{c}, 'NULL') AS x, coalesce(r.{c}, 'NULL') AS y "
+        "FROM policy_extract_left l JOIN policy_extract_right r ON coalesce(l.rowkey, 'NULL') = coalesce(r.rowkey, 'NULL')"
+        for c in POLICY_COLUMNS
+    )
+    + f") SELECT c.*, CAST(x = y AS INTEGER) AS matched, count(*) AS row_count, (any_value(lk.n)::DOUBLE * any_value(rk.n)) ** {len(POLICY_COLUMNS)} AS joined_rows "
+    "FROM cells c JOIN lk USING (rowkey) JOIN rk USING (rowkey) GROUP BY ALL"
+)
 FULL_OUTER_DIFF_SQL = (
     f"SELECT 'both' AS presence, * FROM ({POLICY_EXTRACT_DIFF_SQL}) UNION ALL "
     + "SELECT 'left_only', coalesce(l.rowkey, 'NULL'), "
@@ -215,7 +226,7 @@ def rejoined_column_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Joining the 25 column reports on the key gives, for a key with m left and n right rows,
     every combination of one row from each report: (m·n)^25 rows. That product is stored
     as its factors: one row per key, column and distinct (x, y, matched) with its count
-    `rows` in that column's report, plus `rejoin_rows`, the key's row count in the joined
+    `row_count` in that column's report, plus `joined_rows`, the key's row count in the joined
     output. `combine_reports` expands factors into rows where that is affordable.
     """
     left, right = extracts(spark, data_dir)

@@ -61,10 +61,10 @@ def test_rejoin_factors_describe_the_rejoined_reports(spark):
     pairs = compare.align(left, right, "rowkey", ["a", "b", "c"])
     rejoined = compare.combine_reports([compare.column_report(pairs, "rowkey", c) for c in ["a", "b", "c"]])
     factors = compare.rejoin_factors(left, right, "rowkey", ["a", "b", "c"])
-    per_key = {r["rowkey"]: r["rejoin_rows"] for r in factors.select("rowkey", "rejoin_rows").distinct().collect()}
+    per_key = {r["rowkey"]: r["joined_rows"] for r in factors.select("rowkey", "joined_rows").distinct().collect()}
     actual = {r["rowkey"]: r["count"] for r in rejoined.groupBy("rowkey").count().collect()}
     assert per_key == {k: float(v) for k, v in actual.items()}
-    counted = {(r["rowkey"], r["column_name"], r["x"], r["y"]): r["rows"] for r in factors.collect()}
+    counted = {(r["rowkey"], r["column_name"], r["x"], r["y"]): r["row_count"] for r in factors.collect()}
     assert counted[("d", "c", "x", "x")] == 2
 
 
