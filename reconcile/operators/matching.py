@@ -47,6 +47,25 @@ def orphan_rows(
     return orphans.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("__copies"))
 
 
+def _similar_pairs(
+    lo: DataFrame, ro: DataFrame, columns: list[str], others: list[str], allowed: int, block_column: str, min_equal: int, key: str
+) -> DataFrame:
+    """Pairs with at least `min_equal` equal columns, as l_ and r_ columns with the count in `__equal`."""
+    lcols = [F.col(c).alias("l_" + c) for c in [key] + columns] + [F.col(c) for c in lo.columns if c == "__copies"]
+    rcols = [F.col(c).alias("r_" + c) for c in [key] + columns]
+    lsel, rsel = lo.select(*lcols), ro.select(*rcols)
+    candidate_sets = []
+    for band in bands(others, allowed):
+        on = [F.col("l_" + block_column) == F.col("r_" + block_column)]
+        on += [F.col("l_" + c) == F.col("r_" + c) for c in band]
+        candidate_sets.append(lsel.join(rsel, reduce(lambda a, b: a & b, on), "inner"))
+    candidates = reduce(lambda a, b: a.unionByName(b), candidate_sets).dropDuplicates(
+        ["l_" + key, *["l_" + c for c in columns], "r_" + key, *["r_" + c for c in columns]]
+    )
+    equal = reduce(lambda a, b: a + b, [(F.col("l_" + c) == F.col("r_" + c)).cast("int") for c in columns])
+    return candidates.select("*", equal.alias("__equal")).where(F.col("__equal") >= min_equal)
+
+
 def best_partner(
     left: DataFrame,
     right: DataFrame,
@@ -76,19 +95,7 @@ def best_partner(
     if others:
         values = ro.agg(*[F.approx_count_distinct(qcol(c)).alias(c) for c in others]).first()
         others.sort(key=lambda c: -values[c])
-    lcols = [F.col(c).alias("l_" + c) for c in [key] + columns] + [F.col("__copies")]
-    rcols = [F.col(c).alias("r_" + c) for c in [key] + columns]
-    lsel, rsel = lo.select(*lcols), ro.select(*rcols)
-    candidate_sets = []
-    for band in bands(others, allowed):
-        on = [F.col("l_" + block_column) == F.col("r_" + block_column)]
-        on += [F.col("l_" + c) == F.col("r_" + c) for c in band]
-        candidate_sets.append(lsel.join(rsel, reduce(lambda a, b: a & b, on), "inner"))
-    candidates = reduce(lambda a, b: a.unionByName(b), candidate_sets).dropDuplicates(
-        ["l_" + key, *["l_" + c for c in columns], "r_" + key, *["r_" + c for c in columns]]
-    )
-    equal = reduce(lambda a, b: a + b, [(F.col("l_" + c) == F.col("r_" + c)).cast("int") for c in columns])
-    scored = candidates.select("*", equal.alias("__equal")).where(F.col("__equal") >= min_equal)
+    scored = _similar_pairs(lo, ro, columns, others, allowed, block_column, min_equal, key)
     best = scored.groupBy("l_" + key, *["l_" + c for c in columns], "__copies").agg(
         F.min(F.struct((-F.col("__equal")).alias("neg"), F.col("r_" + key).alias("rk"))).alias("__b")
     )
@@ -102,3 +109,35 @@ def best_partner(
     return out.select("*", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))).alias("__one")).drop(
         "__copies", "__one"
     )
+
+
+def one_to_one(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], block_column: str = "plcy_nb", min_equal: int = 20, key: str = "rowkey"
+) -> DataFrame:
+    """Pair rows of `left` with similar rows of `right`, each at most once; keys are unique on both sides.
+
+    Candidates share a non-null block value and at least `min_equal` equal columns. They are
+    settled as if one by one: more equal columns first, then the smaller left and right key. In
+    each round, a candidate that comes first for both its rows is sure to be kept, and the other
+    candidates of those rows go. So many are settled at once, and no pair would rather swap.
+    """
+    columns = list(columns)
+    others = [c for c in columns if c != block_column]
+    lo, ro = (
+        stored(df.where(qcol(block_column).isNotNull()).select(key, *[F.coalesce(qcol(c), F.lit(NULL_TOKEN)).alias(c) for c in columns]))
+        for df in (left, right)
+    )
+    values = ro.agg(*[F.approx_count_distinct(qcol(c)).alias(c) for c in others]).first()
+    others.sort(key=lambda c: -values[c])
+    pairs = _similar_pairs(lo, ro, columns, others, len(others) - (min_equal - 1), block_column, min_equal, key)
+    rank = F.struct((-F.col("__equal")).alias("fewer"), F.col(f"l_{key}").alias("l"), F.col(f"r_{key}").alias("r"))
+    open_ = stored(pairs.select(rank.alias("rank"), F.col(f"l_{block_column}").alias(block_column)))
+    kept = []
+    while not open_.isEmpty():
+        firsts = [open_.groupBy(F.col(f"rank.{side}").alias(side)).agg(F.min("rank").alias("rank")) for side in "lr"]
+        kept.append(stored(open_.join(firsts[0].select("rank"), "rank", "left_semi").join(firsts[1].select("rank"), "rank", "left_semi")))
+        for side in "lr":
+            open_ = open_.join(kept[-1].select(F.col(f"rank.{side}").alias("settled")), F.col(f"rank.{side}") == F.col("settled"), "left_anti")
+        open_ = stored(open_)
+    settled = reduce(lambda a, b: a.unionByName(b), kept, open_)
+    return settled.select(F.col("rank.l").alias("left_rowkey"), F.col("rank.r").alias("right_rowkey"), block_column, (-F.col("rank.fewer")).alias("equal_columns"))
