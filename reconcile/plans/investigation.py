@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcile.columns import KEY, POLICY_COLUMNS
-from reconcile.operators import asof, matching, near_keys, quality
+from reconcile.operators import asof, matching, near_keys, presence, quality
 from reconcile.plans import feed, hygiene
 from reconcile.plans.extracts import extracts
 from reconcile.session import stored
@@ -52,3 +52,8 @@ def missing_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     right = right.join(names.select(F.col("name").alias(KEY)), KEY, "left_anti")
     found = matching.one_to_one(left, right, POLICY_COLUMNS, key=KEY)
     return found.withColumnsRenamed({"left_rowkey": "old_rowkey", "right_rowkey": "new_rowkey"})
+
+
+def presence_rule_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right rows that lack a column which, in the left extract, always comes with one they have."""
+    return presence.presence_breaks(*extracts(spark, data_dir), POLICY_COLUMNS, KEY)
