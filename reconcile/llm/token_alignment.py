@@ -43,7 +43,7 @@ from reconcile.llm.perfect_hash import PerfectHash
 from reconcile.session import stored
 
 #: Characters of text that are aligned together.
-CHUNK_CHARS = 5_000_000
+CHUNK_CHARS = 3_000_000
 #: Parts of all possible id pairs that are counted separately, and tasks that share one of them.
 SHARDS, SPREAD = 64, 16
 #: Links that are listed at once while a group is expanded.
