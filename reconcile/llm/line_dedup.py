@@ -12,13 +12,14 @@ never count. The document with the largest id that holds a repeated line keeps i
 
 Defined results for odd input: a null or empty text is one empty line; documents with a null id
 are neither counted nor cleaned; rows with equal ids count as one document and are cleaned
-alike. An empty table gives an empty index. Other columns are kept as they are.
+alike. An empty table gives an empty index. Other columns are kept as they are, whatever their
+names, but for n_lines and n_dropped, which are set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SLOTS = 4
 #: Tasks that share the lines of one shard, so that a line found in most documents has no task of its own.
 SPREAD = 16
+#: Repeated lines that a shard has on average, at most, when filters are made: what one task inserts.
+SHARD_LINES = 1 << 16
 
 
 def split_lines(text: Column) -> Column:
@@ -134,14 +137,14 @@ class LineIndex:
     min_docs: int
     min_chars: int
     shards: int
+    #: Repeated lines at the time when the filters were made; they have room for twice as many.
+    made_for: int = 0
 
     @classmethod
     def build(cls, documents: DataFrame, min_docs: int = 3, min_chars: int = 20, shards: int = 64) -> LineIndex:
-        spark = documents.sparkSession
-        empty = spark.createDataFrame([], "shard int, filter binary")
+        """The index of `documents`, with `shards` shards or as many more as its repeated lines need."""
         references = _references(documents, min_chars)
-        none = _count(references.limit(0))
-        return cls(references, none, empty, min_docs, min_chars, shards)._changed(references)
+        return cls(references, *_nothing(references), min_docs, min_chars, shards)._changed(references)
 
     def insert(self, documents: DataFrame) -> LineIndex:
         """The index with more documents; one that it already holds adds the lines it lacked."""
@@ -157,24 +160,33 @@ class LineIndex:
     def _changed(self, references: DataFrame) -> LineIndex:
         counts = cut_lineage(_count(references))
         often = F.col("docs") >= self.min_docs
-        before, now = self.counts.where(often).select("digest"), counts.where(often).select("digest")
+        repeated = counts.where(often).count()
+        old = self
+        if repeated > 2 * old.made_for:
+            # The filters would overflow, so all lines go into new ones.
+            none, empty = _nothing(references)
+            shards = max(old.shards, -(-repeated // SHARD_LINES))
+            old = replace(old, counts=none, filters=empty, shards=shards, made_for=repeated)
+        before, now = old.counts.where(often).select("digest"), counts.where(often).select("digest")
         change = (
             now.join(before, "digest", "left_anti")
             .withColumn("gain", F.lit(True))
             .unionByName(before.join(now, "digest", "left_anti").withColumn("gain", F.lit(False)))
-            .select(self._shard(), "digest", "gain")
+            .select(old._shard(), "digest", "gain")
         )
 
+        share = old.made_for // old.shards
+
         def update(old: pd.DataFrame, changed: pd.DataFrame) -> pd.DataFrame:
             shard = int((old if len(old) else changed)["shard"].iloc[0])
             gained, lost = (_numbers(changed["digest"][changed["gain"] == g]) for g in (True, False))
-            kept = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else CuckooFilter.for_size(len(gained))
+            kept = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else CuckooFilter.for_size(2 * max(share, len(gained)))
             kept.delete(lost)
             kept.insert(gained)
             return pd.DataFrame({"shard": [shard], "filter": [kept.to_bytes()]})
 
-        filters = self.filters.groupBy("shard").cogroup(change.groupBy("shard")).applyInPandas(update, "shard int, filter binary")
-        return LineIndex(references, counts, cut_lineage(filters), self.min_docs, self.min_chars, self.shards)
+        filters = old.filters.groupBy("shard").cogroup(change.groupBy("shard")).applyInPandas(update, "shard int, filter binary")
+        return replace(old, references=references, counts=counts, filters=cut_lineage(filters))
 
     def removals(self, documents: DataFrame) -> DataFrame:
         """doc_id and digest of each repeated line that a document must lose."""
@@ -192,22 +204,28 @@ class LineIndex:
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """`documents` without their repeated lines, and the columns n_lines and n_dropped."""
-        gone = self.removals(documents).groupBy("doc_id").agg(F.collect_set("digest").alias("__gone"))
-        lines = split_lines(F.col("text"))
-        kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("__gone", line_digest(x, self.min_chars)), F.lit(False)))
-        others = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("text", "n_lines", "n_dropped", "__kept")]
+        gone = self.removals(documents).groupBy("doc_id").agg(F.collect_set("digest").alias("gone"))
+        whole = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+        lines = split_lines(F.col("row.text"))
+        kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("gone", line_digest(x, self.min_chars)), F.lit(False)))
+        others = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in ("text", "n_lines", "n_dropped")]
         return (
-            documents.join(gone, "doc_id", "left")
-            .withColumn("__kept", F.when(F.col("__gone").isNotNull(), kept).otherwise(lines))
+            whole.join(gone, "doc_id", "left")
+            .withColumn("kept", F.when(F.col("gone").isNotNull(), kept).otherwise(lines))
             .select(
                 *others,
-                F.array_join("__kept", "\n").alias("text"),
+                F.array_join("kept", "\n").alias("text"),
                 F.size(lines).alias("n_lines"),
-                (F.size(lines) - F.size("__kept")).alias("n_dropped"),
+                (F.size(lines) - F.size("kept")).alias("n_dropped"),
             )
         )
 
 
+def _nothing(references: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts and filters of no lines."""
+    return _count(references.limit(0)), references.sparkSession.createDataFrame([], "shard int, filter binary")
+
+
 def _references(documents: DataFrame, min_chars: int) -> DataFrame:
     digests = F.array_distinct(F.array_compact(F.transform(split_lines(F.col("text")), lambda x: line_digest(x, min_chars))))
     return documents.where("doc_id is not null").select("doc_id", F.explode(digests).alias("digest"))

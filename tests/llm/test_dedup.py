@@ -92,6 +92,28 @@ def test_lines_are_dropped_and_come_back(spark):
     assert index.clean(rows).columns == ["doc_id", "text_id", "text", "n_lines", "n_dropped"]
 
 
+def test_filters_grow_with_the_repeated_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 50)
+    rows = [(d, "\n".join(f"repeated line number {n:06}" for n in range(d % 5, 600, 5)) + f"\nown {d}", "x") for d in range(20)]
+    few, more = (spark.createDataFrame(part, SCHEMA) for part in (rows[:5] + [(90 + i, rows[0][1], "x") for i in range(3)], rows[5:]))
+    small = line_dedup.LineIndex.build(few, shards=2)
+    grown = small.insert(more)
+    assert small.shards == 3 and grown.shards == 12
+    every = few.unionByName(more)
+    assert cleaned(grown, every) == cleaned(line_dedup.LineIndex.build(every), every)
+    assert cleaned(grown.delete(more), few) == cleaned(small, few)
+
+
+def test_lines_beside_clashing_columns(spark):
+    names = ["__gone", "gone", "row", "kept", "digest", "N_Lines"]
+    rows = spark.createDataFrame(LINES, SCHEMA)
+    wide = rows.select("*", *[F.lit(name).alias(name) for name in names])
+    got = line_dedup.LineIndex.build(wide).clean(wide)
+    assert got.columns == ["doc_id", "text_id", *names[:-1], "text", "n_lines", "n_dropped"]
+    assert all(r[name] == name for r in got.collect() for name in names[:-1])
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got.collect()} == cleaned(line_dedup.LineIndex.build(rows), rows)
+
+
 def test_empty_line_index(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert line_dedup.LineIndex.build(empty).clean(empty).collect() == []
