@@ -105,7 +105,8 @@ def _follow_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             state.setTimeoutTimestamp(max(min(due), settled) // 1000 + 1)
     elif state.exists:
         state.remove()
-    yield pd.DataFrame(alerts, columns=[KEY, "column_name", "opened", "left_value", "right_value"])
+    if alerts:
+        yield pd.DataFrame(alerts, columns=[KEY, "column_name", "opened", "left_value", "right_value"])
 
 
 def open_break_alerts(left: DataFrame, changes: DataFrame, columns: Sequence[str], null_token: str = NULL_TOKEN) -> DataFrame:
