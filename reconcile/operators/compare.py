@@ -18,6 +18,7 @@ from pyspark.sql.types import MapType, StringType
 
 from reconcile.columns import NULL_TOKEN
 from reconcile.operators.prepare import as_list, qcol, resolve_name, sql_name, sql_text
+from reconcile.session import stored
 
 SUFFIXES = ("_x", "_y")
 MATCHED = "_matched"
@@ -373,33 +374,36 @@ def rejoin_factors(
     key) and `joined_rows` (the key's row count after the joins, a double
     because it grows as (m·n)^len(columns)). Keys and values are cast to text and filled first.
 
-    Each side is reduced to its distinct values per key and column before the two meet, so the
-    m·n pairs of a repeated key are multiplied out of counts and never built.
+    A key with one row on each side is joined as it is and split into columns afterwards. For the
+    others, each side is reduced to its distinct values per key and column before the two meet, so
+    the m·n pairs of a repeated key are multiplied out of counts and never built.
     """
     keys = as_list(key)
 
     def filled(df: DataFrame, name: str) -> Column:
         return F.coalesce(qcol(resolve_name(df, name)).cast("string"), F.lit(null_token))
 
+    def side(df: DataFrame, value: str) -> DataFrame:
+        return df.select(*[filled(df, k).alias(k) for k in keys], *[filled(df, c).alias(f"__{value}{i}") for i, c in enumerate(columns)])
+
+    def cells(*values: str) -> Column:
+        named = [", ".join([f"'column_name', {sql_text(c)}", *[f"'{v}', __{v}{i}" for v in values]]) for i, c in enumerate(columns)]
+        return F.expr(f"inline(array({', '.join(f'named_struct({n})' for n in named)}))")
+
     def values(df: DataFrame, value: str) -> DataFrame:
-        cells = [
-            F.struct(F.lit(c).alias("column_name"), filled(df, c).alias(value)) for c in columns
-        ]
-        listed = df.select(*[filled(df, k).alias(k) for k in keys], F.inline(F.array(*cells)))
-        return listed.groupBy(*keys, "column_name", value).agg(F.count(F.lit(1)).alias(f"__{value}_rows"))
+        return df.select(*keys, cells(value)).groupBy(*keys, "column_name", value).agg(F.count(F.lit(1)).alias(f"__{value}_rows"))
 
-    def rows_of(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*[filled(df, k).alias(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
+    lp, rp = side(left, "x"), side(right, "y")
+    counts = [df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n)) for df, n in ((lp, "__m"), (rp, "__n"))]
+    repeated = stored(counts[0].join(counts[1], keys).where("__m > 1 OR __n > 1"))
+    single = [df.join(repeated.select(*keys), keys, "left_anti") for df in (lp, rp)]
+    several = [df.join(repeated.select(*keys), keys, "left_semi") for df in (lp, rp)]
 
+    ones = single[0].hint("merge").join(single[1], keys).select(*keys, cells("x", "y"), F.lit(1).cast("long").alias("row_count"), F.lit(1.0).alias("joined_rows"))
     pairs = F.col("__m").cast("double") * F.col("__n")
-    per_key = rows_of(left, "__m").join(rows_of(right, "__n"), keys).select(*keys, F.pow(pairs, F.lit(float(len(columns)))).alias("joined_rows"))
-    factors = values(left, "x").join(values(right, "y"), [*keys, "column_name"])
-    return factors.join(per_key, keys).select(
-        *keys,
-        "column_name",
-        "x",
-        "y",
-        equal_flag(F.col("x"), F.col("y")).alias("matched"),
-        (F.col("__x_rows") * F.col("__y_rows")).alias("row_count"),
-        "joined_rows",
+    per_key = repeated.select(*keys, F.pow(pairs, F.lit(float(len(columns)))).alias("joined_rows"))
+    factors = values(several[0], "x").join(values(several[1], "y"), [*keys, "column_name"]).join(per_key, keys)
+    factors = factors.withColumn("row_count", F.col("__x_rows") * F.col("__y_rows")).select(*ones.columns)
+    return ones.unionByName(factors).select(
+        *keys, "column_name", "x", "y", equal_flag(F.col("x"), F.col("y")).alias("matched"), "row_count", "joined_rows"
     )

@@ -68,6 +68,16 @@ def test_rejoin_factors_describe_the_rejoined_reports(spark):
     assert counted[("d", "c", "x", "x")] == 2
 
 
+def test_rejoin_factors_split_single_rows_after_their_join(spark):
+    row = ("1", "2", "x")
+    tables = [spark.createDataFrame([("s", *row), ("m", *row), *[("m", *row)] * n], "rowkey string, a string, b string, c string") for n in (1, 2)]
+    factors = compare.rejoin_factors(*tables, "rowkey", ["a", "b", "c"])
+    plan = factors._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
+    assert {(r["rowkey"], r["row_count"], r["joined_rows"]) for r in factors.collect()} == {("s", 1, 1.0), ("m", 6, 216.0)}
+    assert factors.count() == 6
+
+
 def test_native_types_and_composite_keys(spark):
     schema = "k1 bigint, k2 int, q double, ts timestamp_ntz"
     import datetime as dt
