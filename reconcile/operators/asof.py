@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconcile.columns import KEY, NULL_TOKEN
-from reconcile.operators.changes import dedup_changes
-from reconcile.operators.prepare import qcol
+from reconcile.operators.changes import DELETE, dedup_changes
+from reconcile.operators.prepare import qcol, sql_text
 
 
 def last_before(moments: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
@@ -42,17 +42,20 @@ def verdicts_at_review(labels: DataFrame, changes: DataFrame, current: DataFrame
     changes = dedup_changes(changes)
     moments = labels.select(key, F.col("reviewed_at").alias("at"), F.col("label_id").alias("moment_id"))
     found = last_before(moments, changes, key).withColumnRenamed("moment_id", "label_id")
-    names = F.array(*map(F.lit, columns))
+    judged = labels.join(found, "label_id")
 
-    def cells(name: str):
-        values = F.array(*[F.coalesce(qcol(c), F.lit(NULL_TOKEN)) for c in columns])
-        return F.map_from_arrays(names, values).alias(name)
+    # Whole rows are joined as plain columns and by merging: an array or a map looks small to Spark,
+    # which would then collect the whole table to broadcast it.
+    def rows(df: DataFrame, name: str, *more: str) -> DataFrame:
+        return df.select(*more, *[qcol(c).alias(f"__{name}{i}") for i, c in enumerate(columns)]).hint("merge")
 
-    images = changes.select("change_id", F.when(F.col("op") != "D", cells("image")).alias("image"))
-    judged = labels.join(found, "label_id").join(images, "change_id", "left").join(current.select(key, cells("extract")), key, "left")
-    value = F.when(F.col("change_id").isNotNull(), F.try_element_at("image", F.col("column_name"))).otherwise(
-        F.try_element_at("extract", F.col("column_name"))
-    )
+    def cell(name: str) -> Column:
+        cases = " ".join(f"WHEN {sql_text(c)} THEN coalesce(__{name}{i}, {sql_text(NULL_TOKEN)})" for i, c in enumerate(columns))
+        return F.expr(f"CASE column_name {cases} END")
+
+    judged = judged.join(rows(changes, "image", "change_id", "op"), "change_id", "left")
+    judged = judged.join(rows(current.withColumn("__key", qcol(key)), "extract", "__key"), qcol(key) == F.col("__key"), "left")
+    value = F.when(F.col("change_id").isNotNull(), F.when(F.col("op") != DELETE, cell("image"))).when(F.col("__key").isNotNull(), cell("extract"))
     compared = judged.select(
         "label_id", key, "column_name", F.coalesce("right_value", F.lit(NULL_TOKEN)).alias("judged_value"), value.alias("actual_value"), "changed_at"
     )

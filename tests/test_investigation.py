@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from reconcile.columns import POLICY_COLUMNS
+from reconcile.operators import asof
 from reconcile.operators.matching import one_to_one
 from reconcile.operators.near_keys import one_edit_apart
 from reconcile.plans import investigation
+from reconcile.session import stored
 from reconcile.sources.multiline import read_multiline_csv
 
 
@@ -80,3 +82,20 @@ def test_records_that_span_splits(spark, scratch, split_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_verdicts_never_broadcast_whole_tables(spark):
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 1)
+    values = ["1"] + [None] * 24
+    names = ", ".join(f"{c} string" for c in POLICY_COLUMNS)
+    labels = spark.createDataFrame(
+        [(i, k, POLICY_COLUMNS[c], "1", at) for i, (k, c) in enumerate([("a", 0), ("b", 0), ("b", 1), ("c", 0), ("d", 0)])],
+        "label_id bigint, rowkey string, column_name string, right_value string, reviewed_at timestamp_ntz",
+    )
+    changes = spark.createDataFrame([(1, "a", "u", at, *values), (2, "d", "d", at, *[None] * 25)], f"change_id bigint, rowkey string, op string, changed_at timestamp_ntz, {names}")
+    current = spark.createDataFrame([("b", *values)], f"rowkey string, {names}")
+    found = asof.verdicts_at_review(stored(labels), stored(changes), stored(current), POLICY_COLUMNS)
+    assert found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") >= 2
+    assert [(r.actual_value, r.outdated) for r in found.orderBy("label_id").collect()] == [("1", 0), ("1", 0), ("NULL", 1), (None, 1), (None, 1)]
