@@ -25,11 +25,18 @@ def key_counts(df: DataFrame, key: str = "rowkey", null_token: str = NULL_TOKEN)
 
 
 def one_sided_keys(left: DataFrame, right: DataFrame, key: str = "rowkey", null_token: str = NULL_TOKEN) -> DataFrame:
-    """Filled keys present in exactly one table: key, side and row_count on that side."""
-    lk, rk = key_counts(left, key, null_token), key_counts(right, key, null_token)
-    left_only = lk.join(rk.select(key), key, "left_anti").select(key, F.lit(LEFT).alias("side"), F.col("rows").alias("row_count"))
-    right_only = rk.join(lk.select(key), key, "left_anti").select(key, F.lit(RIGHT).alias("side"), F.col("rows").alias("row_count"))
-    return left_only.unionByName(right_only)
+    """Filled keys present in exactly one table: key, side and row_count on that side.
+
+    Both tables' keys are counted together, so each key is shuffled once and nothing is sorted.
+    """
+    sides = [
+        df.select(F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token)).alias(key), F.lit(n).alias("__l"), F.lit(1 - n).alias("__r"))
+        for df, n in ((left, 1), (right, 0))
+    ]
+    counted = sides[0].unionByName(sides[1]).groupBy(key).agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
+    return counted.where("__l = 0 OR __r = 0").select(
+        key, F.when(F.col("__r") == 0, LEFT).otherwise(RIGHT).alias("side"), (F.col("__l") + F.col("__r")).alias("row_count")
+    )
 
 
 def row_count_reconciliation(left: DataFrame, right: DataFrame, key: str = "rowkey", null_token: str = NULL_TOKEN) -> DataFrame:

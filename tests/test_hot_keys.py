@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reconcile.operators import changes, quality
+from reconcile.operators import changes, profile, quality
 
 HOT_ROWS = "if(id % 50 = 0, cast(id as string), 'hot') rowkey"
 
@@ -43,3 +43,10 @@ def test_change_merge_splits_a_hot_key(spark, small_partitions):
     merged = changes.merge_changes(base, feed, ["v"])
     assert len(merged.collect()) == 199_999
     assert "skew=true" in executed_plan(merged)
+
+
+def test_one_sided_keys_are_counted_without_a_join(spark):
+    left, right = (spark.createDataFrame([(k,) for k in keys], "rowkey string") for keys in (["a", "a", "b", None], ["b", "c", "NULL"]))
+    found = profile.one_sided_keys(left, right)
+    assert {tuple(r) for r in found.collect()} == {("a", "left", 2), ("c", "right", 1)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
