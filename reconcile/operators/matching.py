@@ -34,16 +34,22 @@ def orphan_rows(
     df: DataFrame, other: DataFrame, key: str, columns: Sequence[str], null_token: str, block_column: str
 ) -> DataFrame:
     """Distinct rows of `df` whose filled key is absent from `other` and whose block value is
-    not null, with filled values and their copy count."""
+    not null, with filled values and their copy count.
+
+    The keys that `other` lacks are found first, from the keys alone. A stored table of their hashes
+    is small enough to broadcast as long as there are few, and keeps all other rows out of the shuffle.
+    """
     fk = F.coalesce(qcol(resolve_name(df, key)), F.lit(null_token))
-    other_keys = other.select(F.coalesce(qcol(resolve_name(other, key)), F.lit(null_token)).alias("__ok"))
+    keys = df.where(qcol(resolve_name(df, block_column)).isNotNull()).select(fk.alias(key)).distinct()
+    other_keys = other.select(F.coalesce(qcol(resolve_name(other, key)), F.lit(null_token)).alias(key)).distinct()
+    lone = stored(keys.join(other_keys, key, "left_anti").select(key, F.xxhash64(key).alias("__hash")))
     filled = df.select(
         fk.alias(key),
         *[F.coalesce(qcol(resolve_name(df, c)), F.lit(null_token)).alias(c) for c in columns],
         qcol(resolve_name(df, block_column)).alias("__block"),
-    )
-    orphans = filled.join(other_keys, F.col(key) == F.col("__ok"), "left_anti")
-    orphans = orphans.where(F.col("__block").isNotNull()).drop("__block")
+    ).where(F.col("__block").isNotNull()).drop("__block")
+    likely = filled.join(lone.select("__hash"), F.xxhash64(key) == F.col("__hash"), "left_semi")
+    orphans = likely.join(lone.select(key), key, "left_semi")
     return orphans.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("__copies"))
 
 

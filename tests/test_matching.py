@@ -91,3 +91,13 @@ def test_rename_chains_and_cycles(spark):
         "a": ("d", 3), "b": ("d", 2), "c": ("d", 1), "x": (None, None), "y": (None, None),
         "s": (None, None), "m": ("n2", 1), "p": ("q", 1),
     }
+
+
+def test_orphans_are_found_from_the_keys_alone(spark, monkeypatch):
+    kept = []
+    keep = matching.stored
+    monkeypatch.setattr(matching, "stored", lambda df: kept.append(df.columns) or keep(df))
+    schema = "rowkey string, plcy_nb string, a string"
+    left = spark.createDataFrame([("k", "p", "1"), ("l", "p", "1"), ("l", "p", "1"), ("m", None, "1")], schema)
+    found = matching.orphan_rows(left, left.where("rowkey = 'k'"), "rowkey", ["plcy_nb", "a"], "NULL", "plcy_nb")
+    assert [tuple(r) for r in found.collect()] == [("l", "p", "1", 2)] and kept == [["rowkey", "__hash"]]
