@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reconcile.columns import KEY
 from reconcile.functions.text import strip_ws
 from reconcile.operators.prepare import qcol
+from reconcile.session import stored
 
 
 def is_filled(value: Column) -> Column:
@@ -72,13 +73,25 @@ def column_agreement(left: DataFrame, right: DataFrame, columns: Sequence[str],
     n = len(columns)
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.where(qcol(key).isNotNull()).select(key, F.array(*map(qcol, columns)).alias(name), bits(columns).alias(f"{name}_bits"))
+        return df.where(qcol(key).isNotNull()).select(key, *[qcol(c).alias(f"__{name}{i}") for i, c in enumerate(columns)])
 
-    pairs = side(left, "x").join(side(right, "y"), key)
+    def filled(name: str) -> Column:
+        return bits([f"__{name}{i}" for i in range(n)])
+
+    # Both tables are joined once, by merging, and each pair of rows gives all that is counted of it:
+    # the pairs of columns that are equal, and which columns are filled.
+    pairs = side(left, "x").hint("merge").join(side(right, "y"), key)
+    pairs = pairs.select(*[F.array(*[F.col(f"__{name}{i}") for i in range(n)]).alias(name) for name in "xy"], filled("x").alias("x_bits"), filled("y").alias("y_bits"))
     places = F.sequence(F.lit(0), F.lit(n - 1))
     equal = F.flatten(F.transform("x", lambda v, i: F.transform(F.filter(places, lambda j: F.get("y", j) == v), lambda j: i * n + j)))
-    agreeing = pairs.select(F.explode(equal).alias("pair")).groupBy("pair").agg(F.count("*").alias("equal"))
-    counted = pairs.groupBy("x_bits", "y_bits").agg(F.count("*").alias("n"))
+    none = F.lit(-1).cast("long")
+    found = F.concat(
+        F.transform(equal, lambda p: F.struct(p.alias("pair"), none.alias("x_bits"), none.alias("y_bits"))),
+        F.array(F.struct(F.lit(-1).alias("pair"), F.col("x_bits"), F.col("y_bits"))),
+    )
+    tallied = stored(pairs.select(F.inline(found)).groupBy("pair", "x_bits", "y_bits").agg(F.count("*").alias("n")))
+    agreeing = tallied.where("pair >= 0").select("pair", F.col("n").alias("equal"))
+    counted = tallied.where("pair < 0").select("x_bits", "y_bits", "n")
     either = F.sum(F.col("n") * _bit("x_bits", F.col("i")).bitwiseOR(_bit("y_bits", F.col("j")))).alias("either")
     filled = _with_column_pairs(counted, n).groupBy("pair").agg(either)
     every = left.sparkSession.range(n * n).select(F.col("id").cast("int").alias("pair"))

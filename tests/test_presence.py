@@ -3,6 +3,7 @@
 import pytest
 
 from reconcile.columns import POLICY_COLUMNS
+from reconcile.operators import presence
 from reconcile.operators.presence import column_agreement
 from reconcile.plans import investigation
 
@@ -38,3 +39,13 @@ def test_column_agreement_finds_moved_columns(spark):
     found = column_agreement(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), ["a", "b", "c"]).collect()
     # Three pairs have a left value in a; b holds it in two. Of b's three pairs with any value, a agrees in two.
     assert {tuple(r) for r in found} == {("a", "b", 2 / 3, 1), ("b", "a", 2 / 3, 1), ("c", "a", 0.0, 1)}
+
+
+def test_column_agreement_joins_the_tables_once(spark, monkeypatch):
+    plans = []
+    keep = presence.stored
+    monkeypatch.setattr(presence, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    table = spark.createDataFrame([("k", "1", "2")], "rowkey string, a string, b string")
+    found = column_agreement(table, table, ["a", "b"])
+    assert {tuple(r) for r in found.collect()} == {("a", "a", 1.0, 0), ("b", "b", 1.0, 0)}
+    assert [p.count("Join") for p in plans] == [1]
