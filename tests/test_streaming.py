@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +181,20 @@ def test_history_of_a_busy_key_equals_one_window(spark):
     nxt = "lead(changed_at) over (partition by rowkey order by changed_at, change_id)"
     want = feed.selectExpr("change_id", f"{nxt} valid_to", f"{nxt} is null is_current")
     assert got.exceptAll(want).isEmpty() and got.count() == 400_000
+
+
+def test_ingest_reads_only_earlier_lines_of_its_own_files(spark, scratch):
+    # Made-up lines; the kept lines of the first file are then overwritten with junk on purpose.
+    def deliver(name):
+        lines = [(f"landing/left/d/{name}.csv", 1, "rowkey,plcy_nb"), (f"landing/left/d/{name}.csv", 2, f"{name},1")]
+        spark.createDataFrame(lines, ingest.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        ingest.start_ingest(
+            spark, f"{scratch}/source", f"{scratch}/landing", f"{scratch}/quarantine", f"{scratch}/checkpoint", ["rowkey", "plcy_nb"]
+        ).awaitTermination()
+
+    deliver("a")
+    for file in Path(scratch, "landing/lines/batch_id=0").rglob("*.parquet"):
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"junk")
+    deliver("b")
+    assert sorted(r.rowkey for r in ingest.landed_rows(spark, f"{scratch}/landing").collect()) == ["a", "b"]
