@@ -90,3 +90,19 @@ def test_confirmed_breaks_are_followed(spark, scratch, parts):
         if is_break:
             expected.append((label, key, column, at, min(fixes, default=None)))
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == sorted(expected)
+
+
+def test_keys_share_states(spark, scratch, monkeypatch):
+    monkeypatch.setattr(breaks, "KEY_GROUPS", 4)
+    keys = [f"k{i}" for i in range(40)]
+    names = "rowkey string, " + ", ".join(f"{c} string" for c in POLICY_COLUMNS)
+    left = spark.createDataFrame([(k, *["1"] * 25) for k in keys], names)
+    states = []
+    for part in [[(i, k, "U", T0, T0, "2", *["1"] * 24) for i, k in enumerate(keys)], [heartbeat()]]:
+        spark.createDataFrame(part, change_schema(POLICY_COLUMNS)).write.mode("append").parquet(f"{scratch}/changes")
+        alerts = breaks.open_break_alerts(left, read_change_stream(spark, f"{scratch}/changes", POLICY_COLUMNS), POLICY_COLUMNS)
+        query = breaks.start_reports(alerts, f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        states += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(states) <= 4
+    assert sorted(r["rowkey"] for r in spark.read.parquet(f"{scratch}/out").collect()) == sorted(keys)
