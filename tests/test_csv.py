@@ -74,6 +74,11 @@ def test_reading_by_name_unquotes_a_line_once_for_all_columns(spark, scratch):
     assert steps_to_read(spark, f"{scratch}/in", list("abcdef"), True) == steps_to_read(spark, f"{scratch}/in", ["a"], True)
 
 
+def test_reading_by_position_unquotes_a_line_once_for_all_columns(spark, scratch):
+    write_text(f"{scratch}/in/a.csv", "a,b,c,d,e,f\n1,2,3,4,5,6\n")
+    assert steps_to_read(spark, f"{scratch}/in", list("abcdef"), False) == steps_to_read(spark, f"{scratch}/in", ["a"], False)
+
+
 def test_positional_report_binds_by_the_first_header_and_trims(spark, scratch):
     # Made-up extract files; b.csv swaps its columns, which binding by position doesn't notice.
     write_text(f"{scratch}/l/a.csv", "\ufeffROWKEY,V,W\n1,a,x\n")
