@@ -90,10 +90,10 @@ def start_windowed_counts(
 
 
 def latest_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per rowkey, the deciding change so far (latest changed_at, then larger change_id).
+    """Per rowkey, the deciding change among `changes` (latest changed_at, then larger change_id).
 
-    As a streaming aggregation the state holds one row per changed key; a redelivered or
-    older change leaves the maximum unchanged, so it changes nothing.
+    The maximum over the results of several batches is that of all their changes, so a stream
+    needs no state for it, and a redelivered or older change changes nothing.
     """
     best = F.max(F.struct(F.col("changed_at"), F.col("change_id"), F.upper(F.col("op")).alias("op"), *[qcol(c) for c in columns]))
     return changes.where(F.col("change_id").isNotNull()).groupBy("rowkey").agg(best.alias("__c")).select(
@@ -114,14 +114,13 @@ def start_change_apply(
     The table is the base extract plus these per-batch upserts (see `current_table`), so a
     batch costs work in proportion to the changes it carries, not to the table.
     """
-    latest = latest_changes(read_change_stream(spark, source, columns, max_files), columns)
-    empty = spark.createDataFrame([], latest.schema)
-    _write_batch(empty, f"{table_root}/changes", -1)
+    changes = read_change_stream(spark, source, columns, max_files)
+    _write_batch(latest_changes(spark.createDataFrame([], changes.schema), columns), f"{table_root}/changes", -1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{table_root}/changes", batch_id)
+        _write_batch(latest_changes(batch, columns), f"{table_root}/changes", batch_id)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -64,6 +64,13 @@ def test_change_apply_survives_restart_and_ignores_old_or_repeated_changes(spark
     assert got == {"k1": "a", "k3": "m", None: "0"}
 
 
+def test_change_apply_keeps_no_state(spark, scratch):
+    write_changes(spark, feed_batches()[0], f"{scratch}/src/b1")
+    q = streams.start_change_apply(spark, f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt", POLICY_COLUMNS)
+    q.awaitTermination()
+    assert q.recentProgress and not any(p["stateOperators"] for p in q.recentProgress)
+
+
 def test_windowed_counts_drop_late_changes_and_count_each_change_once(spark, scratch):
     first, second = feed_batches()
     write_changes(spark, first, f"{scratch}/src/b1")
