@@ -180,7 +180,7 @@ def start_report_refresh(
     of their key; a restart finds both. Each batch then writes, for the keys its changes
     touched, the list of those keys and their new report rows, reading only the folders of the
     left table that hold such keys. `current_report` replaces the rows of every touched key by
-    those of the latest batch that touched it.
+    those of the batch that brought its deciding change, so no batch needs the changes of earlier ones.
     """
     base_path, left_path = f"{report_root}/base", f"{report_root}/left"
     foldered = left.select(qcol(key), *[qcol(c) for c in columns], _folder_of(F.coalesce(qcol(key), F.lit(null_token))).alias(FOLDER))
@@ -189,14 +189,13 @@ def start_report_refresh(
         # Rebalancing gives small folders one file each and spreads a large one over several tasks.
         foldered.hint("rebalance", F.col(FOLDER)).write.mode("overwrite").partitionBy(FOLDER).parquet(left_path)
     stored_left = spark.read.schema(foldered.schema).parquet(left_path)
-    latest = latest_changes(read_change_stream(spark, source, columns, max_files), columns)
-    _write_batch(spark.createDataFrame([], latest.schema), f"{report_root}/touched", -1)
+    changes = read_change_stream(spark, source, columns, max_files)
+    _write_batch(latest_changes(spark.createDataFrame([], changes.schema), columns), f"{report_root}/touched", -1)
     _write_batch(spark.read.parquet(base_path).limit(0), f"{report_root}/patches", -1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch's latest changes are written first and the rest reads that copy, so the
-        # stateful plan behind the batch runs once.
-        _write_batch(batch, f"{report_root}/touched", batch_id)
+        # The batch's latest changes are written first and the rest reads that copy, so they are found once.
+        _write_batch(latest_changes(batch, columns), f"{report_root}/touched", batch_id)
         latest_now = spark.read.parquet(f"{report_root}/touched/{BATCH}={batch_id}")
         touched = latest_now.select(F.col("rowkey").alias("__touched")).distinct()
         right_rows = _right_rows_for(latest_now, base_right, columns, key, null_token)
@@ -205,16 +204,16 @@ def start_report_refresh(
         patch = compare.diff_tables(left_rows, right_rows, key, columns, null_token=null_token)
         _write_batch(patch, f"{report_root}/patches", batch_id)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_report(spark: SparkSession, report_root: str, key: str = KEY) -> DataFrame:
-    """The refreshed report: base rows of untouched keys plus each touched key's latest rows."""
+    """The refreshed report: base rows of untouched keys, and each touched key's rows after its deciding change."""
     base = spark.read.parquet(f"{report_root}/base")
-    touched = spark.read.parquet(f"{report_root}/touched").select("rowkey", BATCH)
-    last_touch = touched.groupBy(F.col("rowkey").alias("__k")).agg(F.max(BATCH).alias("__b"))
+    touched = spark.read.parquet(f"{report_root}/touched").groupBy(F.col("rowkey").alias("__k"))
+    last_touch = touched.agg(F.max(F.struct("changed_at", "change_id", BATCH)).alias("__last")).select("__k", F.col(f"__last.{BATCH}").alias("__b"))
     patches = spark.read.parquet(f"{report_root}/patches")
     kept = base.join(last_touch, qcol(key) == F.col("__k"), "left_anti")
     fresh = patches.join(last_touch, (qcol(key) == F.col("__k")) & (F.col(BATCH) == F.col("__b")), "left_semi").drop(BATCH)

@@ -105,6 +105,7 @@ def test_report_refresh_equals_diff_against_merged_right(spark, scratch):
             spark, left, right, f"{scratch}/src", f"{scratch}/report", f"{scratch}/ckpt", POLICY_COLUMNS, max_files=1
         )
         q.awaitTermination()
+        assert q.recentProgress and not any(p["stateOperators"] for p in q.recentProgress)  # no changes are kept in memory
     got = streams.current_report(spark, f"{scratch}/report")
     all_changes = spark.createDataFrame(first + second, streams.change_schema(POLICY_COLUMNS))
     expected = compare.diff_tables(left, batch_changes.merge_changes(right, all_changes, POLICY_COLUMNS), "rowkey", POLICY_COLUMNS)
