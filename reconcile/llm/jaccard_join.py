@@ -37,7 +37,7 @@ from reconcile.session import stored
 #: N-grams that one fragment holds, about, while whole sets are counted.
 FRAGMENT_NGRAMS = 3_000_000
 #: N-grams that a task cuts into fragments together.
-FLUSH_NGRAMS = 2_000_000
+FLUSH_NGRAMS = 500_000
 #: Fragments in which the overlaps of pairs are counted.
 PAIR_FRAGMENTS = 8
 

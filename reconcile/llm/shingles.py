@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are hashed together.
-CHUNK_BYTES = 2_000_000
+#: Bytes of text that are hashed together. Hashing needs some 50 bytes of memory for each.
+CHUNK_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reconcile.llm import jaccard_join, line_dedup, spot_signatures
+from reconcile.llm import jaccard_join, line_dedup, shingles, spot_signatures
 
 SCHEMA = "doc_id long, text string, text_id string"
 
@@ -157,3 +159,12 @@ def test_signatures_cover_texts_without_common_words(spark):
     alike = {r.doc_id: r.x for r in prints.join(whole).select("doc_id", spot_signatures.likeness(F.col("s"), F.col("whole")).alias("x")).collect()}
     assert alike[0] == alike[3] == 1 and 0.9 < alike[2] < 1
     assert alike[1] == alike[4] == pytest.approx(1 / 3, abs=0.02)
+
+
+def test_hashing_shingles_needs_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 977}" for j in range(400)) for i in range(2000)])
+    tracemalloc.start()
+    assert sum(1 for _ in shingles.shingle_sets(texts, 5)) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
