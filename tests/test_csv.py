@@ -128,3 +128,20 @@ def test_line_breaks_and_qualified_paths(spark, scratch):
     assert csv.paths_overlap(csv.qualified_path(spark, f"{scratch}/in"), csv.qualified_path(spark, f"file:{scratch}/in/out"))
     with pytest.raises(ValueError, match="overlaps"):
         jobs.diff_csv(spark, f"{scratch}/out", f"{scratch}/other", f"file:{scratch}/out/report")
+
+
+def test_many_small_files_are_written_by_few_tasks(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("cast(id as string) k", "if(id % 3 = 0, null, ' v ') v")
+    csv.write_csv(rows, f"{scratch}/out", partitions=200)
+    parts = [p for p in os.listdir(f"{scratch}/out") if p.startswith("part-")]
+    assert len(parts) == 200
+    assert len({p.split("-")[1] for p in parts}) == 8
+    for part in parts:
+        with open(f"{scratch}/out/{part}") as f:
+            assert f.readline() == "k,v\n" and 40 <= len(f.readlines()) <= 110
+    assert csv.read_report_csv(spark, f"{scratch}/out").exceptAll(rows).count() == 0
+
+
+@pytest.mark.parametrize(("rows", "files", "splits", "several"), [(70_000, 1000, 6, 25), (7_000, 1000, 1, 5), (500, 1000, 1, 1), (0, 10, 0, 1), (10**9, 1000, 80, 1), (10**6, 7, 1, 1)])
+def test_files_a_task(rows, files, splits, several):
+    assert csv.files_a_task(rows, files, splits) == several
