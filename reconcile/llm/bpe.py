@@ -33,6 +33,8 @@ REMEMBERED_WORDS = 500_000
 REMEMBERED_PAIRS = 500_000
 #: Characters of text whose words are looked up together.
 CHUNK_CHARS = 2_000_000
+#: Documents whose ids and texts are held at once.
+ROWS_AT_ONCE = 500
 #: Text outside these ranges is normalised and split by the tokenizer's own rules.
 _UNCOMMON = re.compile(r"[^\t-\r -~\xa0-\u024f]")
 
@@ -202,39 +204,49 @@ class TextDecoder:
         return " ".join([self.pieces[i] for i in ids.split()])
 
 
+def _encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    encoder = TextEncoder(tokenizer_json)
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
+        found = pa.array(encoder.encode(text.as_py() or "" for text in batch["text"]), pa.string())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], found], names=["doc_id", "token_ids"])
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    decoder = TextDecoder(tokenizer_json)
+    for batch in batches:
+        texts = pa.array((decoder.decode(ids.as_py() or "") for ids in batch["token_ids"]), pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+
+
 def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """`documents` (doc_id, text) as doc_id and token_ids, decimal ids joined by spaces.
 
     `tokenizer_json` is the content of a tokenizer file for lower-case word BPE.
     """
     spec = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(spec.value)
-        for batch in batches:
-            found = pa.array(encoder.encode(text.as_py() or "" for text in batch["text"]), pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], names=["doc_id", "token_ids"])
-
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, "doc_id long, token_ids string")
+    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    return rows.mapInArrow(lambda batches: _encode_batches(batches, spec.value), "doc_id long, token_ids string")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """`encoded` (doc_id, token_ids) with the column `decoded`, the text that the ids stand for."""
     spec = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
+    rows = encoded.select("doc_id", "token_ids")
+    return rows.mapInArrow(lambda batches: _decode_batches(batches, spec.value), "doc_id long, token_ids string, decoded string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = TextDecoder(spec.value)
-        for batch in batches:
-            texts = pa.array([decoder.decode(ids.as_py() or "") for ids in batch["token_ids"]], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
-    rows = encoded.select("doc_id", "token_ids")
-    return rows.mapInArrow(decode, "doc_id long, token_ids string, decoded string")
+def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+    """What `decode_documents` makes of `encode_documents`, with one Python worker for each task instead of two."""
+    spec = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    return rows.mapInArrow(
+        lambda batches: _decode_batches(_encode_batches(batches, spec.value), spec.value), "doc_id long, token_ids string, decoded string"
+    )
 
 
 def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """Encode every document and decode its ids again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    decoded = decode_documents(encode_documents(documents, tokenizer_json), tokenizer_json)
+    decoded = encode_and_decode(documents, tokenizer_json)
     ids = F.col("token_ids")
     n = F.when(ids == "", 0).otherwise(F.length(ids) - F.length(F.replace(ids, F.lit(" "), F.lit(""))) + 1)
     return decoded.select("doc_id", n.cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

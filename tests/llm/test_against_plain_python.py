@@ -5,6 +5,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reconcile.llm import archive, bpe, chat, decontaminate, line_dedup
@@ -108,3 +109,15 @@ def test_leaks_equal_an_exact_search(spark):
     assert len(wanted) > 15 and found.keys() <= wanted.keys()
     assert {k for k, v in wanted.items() if v > 0.85} <= found.keys() and len(found) >= 0.99 * len(wanted)
     assert all(abs(found[k] - wanted[k]) < 1e-9 for k in found)
+
+
+def test_one_worker_encodes_and_decodes_few_texts_at_a_time(spark, tokenizer_dir):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as file:
+        spec = file.read()
+    table = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    assert bpe.encode_texts(table, spec)._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    texts = [f"text {i}" for i in range(1201)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1201)), pa.array(texts)], names=["doc_id", "text"])
+    found = list(bpe._decode_batches(bpe._encode_batches(iter([batch]), spec), spec))
+    assert max(map(len, found)) <= bpe.ROWS_AT_ONCE
+    assert [i for b in found for i in b["doc_id"].to_pylist()] == list(range(1201))
